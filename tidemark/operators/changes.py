@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import field_text, parse_record, utf8_text
 from tidemark.functions.typing import delete_flag, to_day, to_decimal, to_instant
 from tidemark.spec import (
-    DELETED_COL, LOADED_COL, OFFSET_COL, OP_COL, PARTITION_COL, TS_COL, TableSpec,
+    CHANGE_METADATA, DELETED_COL, LOADED_COL, OFFSET_COL, OP_COL, PARTITION_COL, TS_COL, TableSpec,
 )
 
 # Columns of a raw message as a topic delivers it.
@@ -30,24 +30,27 @@ def decode_changes(messages: DataFrame, spec: TableSpec, keep: list[str] | None
     Keeps records whose value is a JSON object with an integer key in 64-bit
     range; tombstones, broken or wrapped JSON and string keys are dropped.
     Integer fields are ``bigint`` (null when not an integer), every other
-    field is text: a string's content or a number's literal spelling.
-    ``keep`` names message columns to carry along (positions, arrival time).
+    field is text: a string's content or, for decimal fields, a number's
+    literal spelling.  ``keep`` names message columns to carry along.
+
+    The value is decoded and parsed once per record: the parsed struct is
+    projected first and its fields are read from it.
     """
-    text = utf8_text(F.col(MESSAGE_VALUE))
-    parsed = parse_record(text, spec.raw_schema)
+    carry = [F.col(c) for c in (keep or [])]
+    text = messages.select(utf8_text(F.col(MESSAGE_VALUE)).alias("__text"), *carry)
+    parsed = text.select(parse_record(F.col("__text"), spec.raw_schema).alias("__rec"),
+                         "__text", *carry)
+    rec = F.col("__rec")
     cols: list[Column] = []
     for f in spec.payload:
         if f.kind == "decimal":
-            cols.append(field_text(text, parsed[f.name], f.name).alias(f.name))
+            cols.append(field_text(F.col("__text"), rec[f.name], f.name).alias(f.name))
         else:
-            cols.append(parsed[f.name].alias(f.name))
-    cols.append(parsed["__deleted"].alias("__deleted"))
-    cols.append(parsed["__op"].alias("__op"))
-    cols.append(parsed["__ts_ms"].alias("__ts_ms"))
-    cols.append(parsed["__db"].alias("__db"))
-    cols.append(parsed["__table"].alias("__table"))
-    out = messages.select(*cols, *[F.col(c) for c in (keep or [])])
-    return out.where(F.col(spec.key).isNotNull())
+            cols.append(rec[f.name].alias(f.name))
+    for name, _ in CHANGE_METADATA:
+        cols.append(rec[name].alias(name))
+    return (parsed.where(rec[spec.key].isNotNull())
+                  .select(*cols, *[F.col(c) for c in (keep or [])]))
 
 
 def type_changes(raw: DataFrame, spec: TableSpec, loaded_at: Column) -> DataFrame:

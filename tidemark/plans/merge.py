@@ -29,7 +29,7 @@ BROADCAST_KEYS_BELOW = 1_000_000
 @dataclass
 class RunResult:
     version: int | None
-    rows_in: int
+    keys_in: int
     published: bool
 
 
@@ -68,13 +68,13 @@ class SilverMerge:
         """
         spec = spec or self.spec
         incoming = changes.select(*state_columns(spec))
-        n = incoming.count()
+        n = incoming.select(spec.key).where(F.col(spec.key).isNotNull()).distinct().count()
         current = self.state.read()
         if n == 0:
             return RunResult(None, 0, False)
         if current is not None:
             current = sync_columns(current, incoming)
-        merged = merge_apply(current, incoming, spec, self.broadcast_keys_below)
+        merged = merge_apply(current, incoming, spec, self.broadcast_keys_below, key_count=n)
         version = self.state.write(merged)
         if publish:
             self.state.publish(version)

@@ -13,8 +13,9 @@ from tidemark.plans import inputs
 from tidemark.plans.merge import SilverMerge, load_times
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import prepare, use_utc
+from tidemark.sources.storage import count_files
 from tidemark.sources.topics import read_message_stream
-from tidemark.spec import CUSTOMERS, ORDERS, TableSpec
+from tidemark.spec import CUSTOMERS, LOADED_COL, ORDERS, TableSpec
 from tidemark.streaming.ingest import ingest_available, read_bronze
 from tidemark.streaming.upsert import silver_of, upsert_stream
 
@@ -22,6 +23,9 @@ from tidemark.streaming.upsert import silver_of, upsert_stream
 # time; the first run finds an empty target and reads everything before them.
 INCREMENTAL_RUNS = 8
 
+# Files of the replayed Bronze log, each covering a contiguous range of loads.
+LOG_FILES = 16
+
 
 def orders_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders from the whole Bronze log: winner per order, deletes removed."""
@@ -36,16 +40,17 @@ def customers_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized_bronze(spark: SparkSession, data_dir: str, spec: TableSpec, run_dir: str) -> DataFrame:
-    """Write the replayed Bronze log once (as the ingest would have) and read it back.
+    """Write the replayed Bronze log once and read it back, clustered by load time.
 
     Merge runs then select their loads from files instead of re-decoding the
-    topic; the load-time filter prunes files by their statistics.
+    topic, and the load-time filter skips every file outside the run's
+    range by its min/max statistics (as files written by each ingest run
+    would be).
     """
     path = f"{run_dir}/bronze/{spec.name}"
-    writer = inputs.replayed_bronze(spark, data_dir, spec).write
-    if spec.partition_by:
-        writer = writer.partitionBy(*spec.partition_by)
-    writer.parquet(path)
+    replayed = inputs.replayed_bronze(spark, data_dir, spec)
+    (replayed.repartitionByRange(LOG_FILES, LOADED_COL).sortWithinPartitions(LOADED_COL)
+             .write.parquet(path))
     return read_bronze(spark, path, spec)
 
 
@@ -139,18 +144,21 @@ def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["customer_id", "amount", "order_date", "last_operation"])
 
 
-def streaming_silver_upsert(spark: SparkSession, data_dir: str, files_per_batch: int = 8) -> DataFrame:
+def streaming_silver_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Silver orders kept current from the Bronze log read as a stream.
 
-    The topic is ingested into Bronze, then Bronze is read as a stream a few
-    files per micro-batch and each micro-batch is merged by key.
+    The topic is ingested into Bronze, then Bronze is read as a stream in
+    about ``batches`` micro-batches (a share of its files each) and every
+    micro-batch is merged by key.
     """
     run = prepare(spark, "stream-upsert")
     bronze_path = f"{run}/bronze/orders"
     stream = read_message_stream(spark, inputs.table_path(data_dir, "order_messages"))
     ingest_available(spark, stream, ORDERS, bronze_path, f"{run}/checkpoints/bronze_orders")
+    files = sum(count_files(spark, bronze_path).values())
     bronze_stream = (spark.readStream.schema(ORDERS.bronze_ddl)
-                          .option("maxFilesPerTrigger", str(files_per_batch)).parquet(bronze_path))
+                          .option("maxFilesPerTrigger", str(max(1, -(-files // batches))))
+                          .parquet(bronze_path))
     table = upsert_stream(spark, bronze_stream, ORDERS, f"{run}/silver/orders",
                           f"{run}/checkpoints/silver_orders")
     return silver_of(table, ORDERS).select(*ORDERS.silver_columns)

@@ -17,8 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Evaluate timestamps and dates in UTC for the rest of the session."""
+    """Evaluate timestamps and dates in UTC for the rest of the session.
+
+    Also keeps each ``from_json`` whole: the optimizer would otherwise split
+    one parse into a separate parse per extracted field, which re-reads every
+    change record several times.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
 
 
 def shared_root(spark: SparkSession) -> str:
