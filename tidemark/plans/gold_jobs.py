@@ -129,6 +129,16 @@ def reconcile_orders_full(spark: SparkSession, data_dir: str, tolerance: str = "
                            "order_id", "amount", tolerance, full=True)
 
 
+# The employee queries as SQL over the ``employees`` table, used as a second
+# implementation in the tests.
+ORACLE_SQL = {
+    "employees_in_dept": (
+        "SELECT emp_id, name, dept, count(*) OVER () AS dept_count "
+        "FROM employees WHERE dept = 'offices'"),
+    "employee_count_by_dept": "SELECT dept, count(*) AS employees FROM employees GROUP BY dept",
+}
+
+
 def employees_in_dept(spark: SparkSession, data_dir: str, dept: str = "offices") -> DataFrame:
     """Employees of one department (exact match) with the department's head count."""
     rows = marts.rows_equal_to(inputs.read(spark, data_dir, "employees"), "dept", dept)

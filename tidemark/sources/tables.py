@@ -101,6 +101,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a report written by :func:`write_csv`."""
+    """Read back a report written by :func:`write_csv`.
+
+    An empty unquoted field is null and a quoted empty field ``""`` is the
+    empty string, so both survive the round trip.
+    """
     return (spark.read.schema(schema).option("header", True).option("quote", '"')
-                 .option("escape", '"').option("multiLine", True).csv(path))
+                 .option("escape", '"').option("multiLine", True)
+                 .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
