@@ -30,14 +30,18 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a fresh folder
-    is created and registered as the session's checkpoint folder, so that
-    ``DataFrame.checkpoint()`` and the jobs' tables agree on one place.
+    When the setting is absent in a local session (as in tests) a fresh
+    folder is created and registered as the session's checkpoint folder, so
+    that ``DataFrame.checkpoint()`` and the jobs' tables agree on one place.
+    On a cluster the setting is required: a folder on one machine's disk is
+    not visible to the executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.changes import messages_to_bronze
 from tidemark.sources.tables import ensure_table
@@ -31,14 +30,13 @@ def start_bronze_stream(messages: DataFrame, spec: TableSpec, bronze_path: str,
                         checkpoint: str, trigger_once_available: bool = True):
     """Start the append-only Bronze stream; returns the running query.
 
-    For a partitioned log, rows are shuffled by the partition columns first,
-    so each micro-batch writes one file per partition value instead of one
-    per input task and value; the number of rows per micro-batch (and so per
-    file) is bounded by the source's per-trigger limits.
+    The stream is narrow: each input task (one per topic partition or file
+    split) decodes and writes its own records, one file per day it touches.
+    Rows are not shuffled by day first, because the current business day
+    typically holds most of a load and would then be written by one task;
+    the small files this leaves for old days are merged by compaction.
     """
     bronze = messages_to_bronze(messages, spec)
-    if spec.partition_by:
-        bronze = bronze.repartition(*[F.col(c) for c in spec.partition_by])
     writer = (bronze.writeStream.format("parquet").outputMode("append")
                     .option("path", bronze_path).option("checkpointLocation", checkpoint))
     if spec.partition_by:
