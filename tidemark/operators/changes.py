@@ -95,6 +95,12 @@ def messages_to_bronze(messages: DataFrame, spec: TableSpec, loaded_at: Column |
     return type_changes(raw, spec, F.col("__loaded"))
 
 
+def staging_view(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    """The Bronze columns downstream models read: payload and change metadata,
+    without the derived partition column.  A projection, never stored."""
+    return bronze.select(*[c for c in spec.bronze_columns if c != spec.day_col])
+
+
 def reject_reason(messages: DataFrame, spec: TableSpec) -> Column:
     """Why a message never reaches Bronze, or null when it does.
 

@@ -12,6 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def layer_location(root: str, layer: str, name: str) -> str:
+    """Folder of table ``name`` in ``layer`` (``bronze``, ``silver``, ``gold``) under ``root``."""
+    return f"{root.rstrip('/')}/{layer}/{name}"
+
+
+def read_table(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:
+    """Scan a layer table: the catalog table ``layer.name`` when it is registered,
+    else the Parquet folder under ``root``.  The layer name is used as given."""
+    qualified = f"{layer}.{name}"
+    if spark.catalog.tableExists(qualified):
+        return spark.table(qualified)
+    if root is None:
+        raise ValueError(f"{qualified} is not in the catalog and no root folder was given")
+    return spark.read.parquet(layer_location(root, layer, name))
+
+
 def ensure_table(spark: SparkSession, name: str, ddl: str, location: str,
                  partition_by: list[str] | None = None) -> None:
     """Create a Parquet table over ``location`` unless one of that name exists."""
