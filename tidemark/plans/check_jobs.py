@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import marts, quality
 from tidemark.plans import inputs
 from tidemark.plans.versions import VersionedTable
-from tidemark.session import prepare, use_utc
+from tidemark.session import materialize, prepare, use_utc
 
 
 def _silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -17,6 +17,12 @@ def _silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
             "customers_silver": inputs.silver_customers(spark, data_dir)}
 
 
+def _stored_silver(spark: SparkSession, data_dir: str, run: str) -> dict[str, DataFrame]:
+    """Silver tables written once under ``run``, so every check scans files."""
+    return {name: materialize(spark, df, f"{run}/silver/{name}")
+            for name, df in _silver(spark, data_dir).items()}
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values occurring more than once in Silver orders or customers."""
     t = _silver(spark, data_dir)
@@ -74,7 +80,7 @@ def check_accepted_ops(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven Silver tests with failure counts and verdicts; the report is written."""
     run = prepare(spark, "silver-checks")
-    report = quality.run_checks(_silver(spark, data_dir), quality.SILVER_CHECKS)
+    report = quality.run_checks(_stored_silver(spark, data_dir, run), quality.SILVER_CHECKS)
     report.write.parquet(f"{run}/check_report")
     return spark.read.parquet(f"{run}/check_report")
 
@@ -108,5 +114,5 @@ def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], gold_root: s
 def gold_publish(spark: SparkSession, data_dir: str, report_only: bool = False) -> DataFrame:
     """Gold rebuilt only when every Silver test passes; otherwise left as it was."""
     run = prepare(spark, "gold-publish")
-    return publish_gold(spark, _silver(spark, data_dir), f"{run}/gold", f"{run}/check_report",
-                        report_only)
+    return publish_gold(spark, _stored_silver(spark, data_dir, run), f"{run}/gold",
+                        f"{run}/check_report", report_only)

@@ -12,7 +12,7 @@ from tidemark.operators.state import build_silver, high_water_mark, replay_upser
 from tidemark.plans import inputs
 from tidemark.plans.merge import SilverMerge, load_times
 from tidemark.plans.versions import VersionedTable
-from tidemark.session import prepare, use_utc
+from tidemark.session import materialize, prepare, use_utc
 from tidemark.sources.storage import count_files
 from tidemark.sources.topics import read_message_stream
 from tidemark.spec import CUSTOMERS, LOADED_COL, ORDERS, TableSpec
@@ -135,9 +135,12 @@ def silver_as_of_time(spark: SparkSession, data_dir: str, ts: str = "2024-03-01
 
 
 def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders where the upsert-only merge disagrees with the apply merge."""
-    use_utc(spark)
-    bronze = inputs.replayed_bronze(spark, data_dir, ORDERS)
+    """Orders where the upsert-only merge disagrees with the apply merge.
+
+    Both merges read the same Bronze log, which is written once and shared.
+    """
+    run = prepare(spark, "stale-rows")
+    bronze = materialize(spark, inputs.replayed_bronze(spark, data_dir, ORDERS), f"{run}/bronze/orders")
     legacy = replay_upsert_only(bronze, ORDERS)
     applied = build_silver(bronze, ORDERS)
     return compare_states(legacy, applied, "order_id",

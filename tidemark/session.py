@@ -52,6 +52,17 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df, folder: str):
+    """Write ``df`` to ``folder`` as Parquet and return it read back.
+
+    Used where several consumers share one expensive input (for example the
+    eleven checks over Silver): they then scan files instead of each
+    recomputing the input, and the plan's lineage ends at the files.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def prepare(spark: SparkSession, label: str) -> str:
     """Pin UTC and return a fresh run folder for a job called ``label``."""
     use_utc(spark)
