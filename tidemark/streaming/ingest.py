@@ -14,10 +14,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.changes import messages_to_bronze
 from tidemark.sources.tables import ensure_table
-from tidemark.spec import TableSpec
+from tidemark.spec import OFFSET_COL, PARTITION_COL, TableSpec
 
 
 @dataclass(frozen=True)
@@ -30,13 +31,18 @@ def start_bronze_stream(messages: DataFrame, spec: TableSpec, bronze_path: str,
                         checkpoint: str, trigger_once_available: bool = True):
     """Start the append-only Bronze stream; returns the running query.
 
-    The stream is narrow: each input task (one per topic partition or file
-    split) decodes and writes its own records, one file per day it touches.
-    Rows are not shuffled by day first, because the current business day
-    typically holds most of a load and would then be written by one task;
-    the small files this leaves for old days are merged by compaction.
+    For a partitioned log each micro-batch is range-partitioned by the
+    partition column and then the record position.  Every task receives a
+    similar number of rows: a day holding most of a load (usually the
+    current one) is split over several tasks, while the many days with few
+    changes are grouped, so a batch writes about one file per day instead
+    of one per input task and day.  The range bounds come from a sample of
+    the batch, which costs one extra pass over its input.
     """
     bronze = messages_to_bronze(messages, spec)
+    if spec.partition_by:
+        bronze = bronze.repartitionByRange(*[F.col(c) for c in spec.partition_by],
+                                           F.col(PARTITION_COL), F.col(OFFSET_COL))
     writer = (bronze.writeStream.format("parquet").outputMode("append")
                     .option("path", bronze_path).option("checkpointLocation", checkpoint))
     if spec.partition_by:
