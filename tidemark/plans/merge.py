@@ -43,15 +43,24 @@ class SilverMerge:
         self.state = VersionedTable(spark, f"{root}/state")
         self.broadcast_keys_below = broadcast_keys_below
 
-    def mark(self):
-        """Greatest load time in the published state (markers included); None if empty."""
+    def mark(self) -> int | None:
+        """Greatest load time in the published state, delete markers included, in
+        microseconds since the epoch; None when there is no state.
+
+        Each run stores the mark with its publish marker, so reading it costs no
+        scan of the state.
+        """
+        note = self.state.note()
+        if note is not None:
+            return int(note)
         st = self.state.read()
-        return None if st is None else st.agg(F.max(LOADED_COL)).first()[0]
+        return None if st is None else st.agg(F.max(F.unix_micros(LOADED_COL))).first()[0]
 
     def pending(self, bronze: DataFrame, upto=None) -> DataFrame:
         """Bronze rows a run would merge: loaded after the mark, up to ``upto``."""
         mark = self.mark()
-        rows = bronze if mark is None else bronze.where(F.col(LOADED_COL) > F.lit(mark))
+        rows = (bronze if mark is None
+                else bronze.where(F.col(LOADED_COL) > F.timestamp_micros(F.lit(mark))))
         if upto is not None:
             rows = rows.where(F.col(LOADED_COL) <= F.lit(upto))
         return rows
@@ -68,7 +77,9 @@ class SilverMerge:
         """
         spec = spec or self.spec
         incoming = changes.select(*state_columns(spec))
-        n = incoming.select(spec.key).where(F.col(spec.key).isNotNull()).distinct().count()
+        n, newest = incoming.agg(F.count_distinct(spec.key),
+                                 F.max(F.unix_micros(LOADED_COL))).first()
+        previous = self.mark()
         current = self.state.read()
         if n == 0:
             return RunResult(None, 0, False)
@@ -77,7 +88,8 @@ class SilverMerge:
         merged = merge_apply(current, incoming, spec, self.broadcast_keys_below, key_count=n)
         version = self.state.write(merged)
         if publish:
-            self.state.publish(version)
+            marks = [m for m in (previous, newest) if m is not None]
+            self.state.publish(version, str(max(marks)) if marks else None)
         return RunResult(version, n, publish)
 
     def run(self, bronze: DataFrame, upto=None, publish: bool = True) -> RunResult:

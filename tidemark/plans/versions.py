@@ -55,8 +55,21 @@ class VersionedTable:
         writer.parquet(self._folder(v))
         return v
 
-    def publish(self, version: int) -> None:
-        storage.touch(self.spark, f"{self.root}/{MARKERS}/v{version:06d}")
+    def publish(self, version: int, note: str | None = None) -> None:
+        """Make ``version`` the current one; ``note`` is kept in its marker."""
+        marker = f"{self.root}/{MARKERS}/v{version:06d}"
+        if note is None:
+            storage.touch(self.spark, marker)
+        else:
+            storage.write_text(self.spark, marker, note)
+
+    def note(self, version: int | None = None) -> str | None:
+        """The note published with a version (the current one by default)."""
+        v = self.current_version() if version is None else version
+        if v is None:
+            return None
+        text = storage.read_text(self.spark, f"{self.root}/{MARKERS}/v{v:06d}")
+        return text or None
 
     def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write and publish a new version in full."""
