@@ -15,6 +15,21 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Settings suggested for large clusters.  The jobs do not force them: the
+# session owner sizes the cluster.  Adaptive execution coalesces the many
+# initial shuffle partitions to the advisory size, splits skewed join
+# partitions (a house account's orders) and broadcasts only join sides
+# measured small at run time.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def use_utc(spark: SparkSession) -> None:
     """Evaluate timestamps and dates in UTC for the rest of the session.
