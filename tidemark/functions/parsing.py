@@ -44,12 +44,14 @@ def json_number_literal(text: Column, name: str) -> Column:
 def field_text(text: Column, parsed: Column, name: str) -> Column:
     """A JSON field as text: a string's content or a number's literal text.
 
-    ``parsed`` is the field as ``from_json`` read it into a string.  When the
-    literal number found in ``text`` has the same value, its exact spelling is
-    used instead of the re-rendered one.
+    ``parsed`` is the field as ``from_json`` read it into a string.  A quoted
+    value (the common case) is taken as parsed after a plain substring test;
+    only an unquoted value is looked up in ``text`` by pattern, and its exact
+    spelling is used when it has the same numeric value as ``parsed``.
     """
-    as_number = parsed.try_cast("double")
+    quoted = text.contains(f'"{name}":"')
     literal = json_number_literal(text, name)
-    # Only numeric-looking values can have been re-rendered; skip the regex otherwise.
-    return F.when(as_number.isNull(), parsed).otherwise(
-        F.when(literal.try_cast("double") == as_number, literal).otherwise(parsed))
+    same = literal.try_cast("double") == parsed.try_cast("double")
+    return (F.when(parsed.isNull() | quoted, parsed)
+             .when(same, literal)
+             .otherwise(parsed))

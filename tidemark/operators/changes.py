@@ -30,8 +30,8 @@ def decode_changes(messages: DataFrame, spec: TableSpec, keep: list[str] | None
     Keeps records whose value is a JSON object with an integer key in 64-bit
     range; tombstones, broken or wrapped JSON and string keys are dropped.
     Integer fields are ``bigint`` (null when not an integer), every other
-    field is text: a string's content or, for decimal fields, a number's
-    literal spelling.  ``keep`` names message columns to carry along.
+    field is text: a string's content or a number's literal spelling.
+    ``keep`` names message columns to carry along.
 
     The value is decoded and parsed once per record: the parsed struct is
     projected first and its fields are read from it.
@@ -43,12 +43,15 @@ def decode_changes(messages: DataFrame, spec: TableSpec, keep: list[str] | None
     rec = F.col("__rec")
     cols: list[Column] = []
     for f in spec.payload:
-        if f.kind == "decimal":
+        if f.kind == "id":
+            cols.append(rec[f.name].alias(f.name))
+        else:
             cols.append(field_text(F.col("__text"), rec[f.name], f.name).alias(f.name))
+    for name, dtype in CHANGE_METADATA:
+        if dtype == "bigint":
+            cols.append(rec[name].alias(name))
         else:
-            cols.append(rec[f.name].alias(f.name))
-    for name, _ in CHANGE_METADATA:
-        cols.append(rec[name].alias(name))
+            cols.append(field_text(F.col("__text"), rec[name], name).alias(name))
     return (parsed.where(rec[spec.key].isNotNull())
                   .select(*cols, *[F.col(c) for c in (keep or [])]))
 
