@@ -127,3 +127,19 @@ def test_employee_queries_match_duckdb(spark, odd):
         want = sorted(con.execute(sql).fetchall(), key=repr)
         got = sorted([tuple(r) for r in job(spark, odd).collect()], key=repr)
         assert got == want, name
+
+
+def test_source_read_matches_duckdb(spark, odd):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW source_orders AS SELECT * FROM read_parquet('{odd}/source_orders.parquet')")
+
+    def norm(row):
+        return tuple(v.astimezone(UTC).replace(tzinfo=None) if isinstance(v, dt.datetime) and v.tzinfo else v
+                     for v in row)
+
+    want = sorted((norm(r) for r in con.execute(gold_jobs.ORACLE_SQL["read_source_orders"]).fetchall()),
+                  key=repr)
+    got = sorted((norm(tuple(r)) for r in gold_jobs.read_source_orders(spark, odd).collect()), key=repr)
+    assert got == want

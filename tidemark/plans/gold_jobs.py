@@ -129,13 +129,15 @@ def reconcile_orders_full(spark: SparkSession, data_dir: str, tolerance: str = "
                            "order_id", "amount", tolerance, full=True)
 
 
-# The employee queries as SQL over the ``employees`` table, used as a second
-# implementation in the tests.
+# Queries that plain SQL states directly, over the tables under their own
+# names; the tests run them as a second implementation.
 ORACLE_SQL = {
     "employees_in_dept": (
         "SELECT emp_id, name, dept, count(*) OVER () AS dept_count "
         "FROM employees WHERE dept = 'offices'"),
     "employee_count_by_dept": "SELECT dept, count(*) AS employees FROM employees GROUP BY dept",
+    "read_source_orders": ("SELECT order_id, customer_id, amount, order_date, updated_at, discount "
+                           "FROM source_orders"),
 }
 
 
