@@ -118,3 +118,14 @@ def test_snapshot_round_trip(spark, tiny):
     assert back.count() == 0
     assert typed.count() == source.count()
     assert typed.where("_cdc_op = 'r' AND NOT _cdc_deleted").count() == source.count()
+
+
+def test_customer_rejects_cover_dropped_positions(spark, odd):
+    msgs = inputs.messages(spark, odd, CUSTOMERS)
+    kept = {(r[0], r[1]) for r in inputs.replayed_bronze(spark, odd, CUSTOMERS)
+            .select("_kafka_partition", "_kafka_offset").collect()}
+    dropped = {(r.kafka_partition, r.kafka_offset): r.reason
+               for r in bronze_jobs.customer_decode_rejects(spark, odd).collect()}
+    everything = {(r[0], r[1]) for r in msgs.select("kafka_partition", "kafka_offset").distinct().collect()}
+    assert not kept & set(dropped) and kept | set(dropped) == everything
+    assert set(dropped.values()) <= {"tombstone", "not_json", "no_key"}

@@ -44,6 +44,12 @@ def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.decode_rejects(inputs.messages(spark, data_dir, ORDERS), ORDERS)
 
 
+def customer_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records that never reach Bronze, one per position, with the reason."""
+    use_utc(spark)
+    return changes.decode_rejects(inputs.messages(spark, data_dir, CUSTOMERS), CUSTOMERS)
+
+
 # --- streaming ingest --------------------------------------------------------------
 
 def ingest_topic(spark: SparkSession, data_dir: str, spec: TableSpec, run_dir: str,
