@@ -66,13 +66,15 @@ def compact(table: DataFrame, out: str, rows_per_file: int, partition_by: list[s
     """
     parts = partition_by or []
     if parts:
-        sizes = table.groupBy(*parts).agg(F.count(F.lit(1)).alias("__rows"))
+        # The partition values are joined through their hash, which is never
+        # null, so the null partition is sized and salted like any other.
+        keyed = table.withColumn("__part", F.xxhash64(*[F.col(c) for c in parts]))
+        sizes = keyed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
         buckets = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_file)))
-        salted = (table.join(sizes.withColumn("__buckets", buckets).drop("__rows"), parts, "left")
-                       .withColumn("__salt", F.pmod(F.xxhash64(*table.columns), F.col("__buckets")))
-                       .repartition(*[F.col(c) for c in parts], F.col("__salt"))
-                       .drop("__buckets", "__salt"))
-        laid = salted
+        laid = (keyed.join(sizes.select("__part", buckets.alias("__buckets")), "__part", "inner")
+                     .withColumn("__salt", F.pmod(F.xxhash64(*table.columns), F.col("__buckets")))
+                     .repartition(*[F.col(c) for c in parts], F.col("__salt"))
+                     .drop("__part", "__buckets", "__salt"))
     else:
         total = table.count()
         laid = table.repartition(max(1, -(-total // rows_per_file)))
