@@ -54,8 +54,8 @@ def recluster(table: DataFrame, by: list[str], out: str, files: int | None = Non
     writer.parquet(out)
 
 
-def compact(table: DataFrame, out: str, rows_per_file: int, partition_by: list[str] | None = None,
-            files_per_partition: DataFrame | None = None) -> None:
+def compact(table: DataFrame, out: str, rows_per_file: int,
+            partition_by: list[str] | None = None) -> None:
     """Rewrite many small files as few, at most ``rows_per_file`` rows each.
 
     Rows are shuffled by the partition columns plus a salt that spreads each
