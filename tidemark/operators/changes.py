@@ -126,8 +126,9 @@ def decode_rejects(messages: DataFrame, spec: TableSpec) -> DataFrame:
         F.col(MESSAGE_TS).alias(MESSAGE_TS),
         reject_reason(messages, spec).alias("reason"),
     ).where(F.col("reason").isNotNull())
-    # Verbatim repeats share a position and every other column.
-    return flagged.dropDuplicates([MESSAGE_PARTITION, MESSAGE_OFFSET])
+    # Verbatim repeats share a position and every other column, so a plain
+    # distinct (a hash aggregate, partial before the shuffle) keeps one.
+    return flagged.distinct()
 
 
 # --- capture envelopes -------------------------------------------------------
