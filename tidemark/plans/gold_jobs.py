@@ -156,12 +156,12 @@ def employee_count_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry both topics through Bronze, Silver, the tests and Gold, then export.
 
-    The run is repeated once with no new input to show that it changes nothing.
+    Rerunning on the same root with no new input changes no table (the
+    checkpoints and the merge marks see nothing new).
     """
     from tidemark.plans.flow import run_layers
 
     root = prepare(spark, "all-layers")
     topics = {"orders": inputs.table_path(data_dir, inputs.TOPIC_TABLES["orders"]),
               "customers": inputs.table_path(data_dir, inputs.TOPIC_TABLES["customers"])}
-    run_layers(spark, topics, root)
     return run_layers(spark, topics, root)

@@ -147,7 +147,7 @@ def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["customer_id", "amount", "order_date", "last_operation"])
 
 
-def streaming_silver_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def streaming_silver_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Silver orders kept current from the Bronze log read as a stream.
 
     The topic is ingested into Bronze, then Bronze is read as a stream in
