@@ -21,9 +21,12 @@ from tidemark.spec import CUSTOMERS, ORDERS
 from tidemark.streaming.ingest import ingest_available, read_bronze
 
 
-def run_layers(spark: SparkSession, topics: dict[str, str], root: str,
+def run_layers(spark: SparkSession, topics: dict, root: str,
                gate_on_checks: bool = False) -> DataFrame:
-    """One scheduled run over topic archives ``{"orders": path, "customers": path}``.
+    """One scheduled run over the topics ``{"orders": source, "customers": source}``.
+
+    A source is the path of a topic archive, or a function returning a
+    streaming DataFrame of messages (for example a Kafka stream).
 
     With ``gate_on_checks`` Gold is rebuilt only when every Silver test
     passes; by default it is rebuilt regardless, as the scheduled job does,
@@ -33,7 +36,8 @@ def run_layers(spark: SparkSession, topics: dict[str, str], root: str,
     silver = {}
     for spec in (ORDERS, CUSTOMERS):
         bronze_path = f"{root}/bronze/{spec.name}"
-        stream = read_message_stream(spark, topics[spec.name])
+        source = topics[spec.name]
+        stream = source() if callable(source) else read_message_stream(spark, source)
         ingest_available(spark, stream, spec, bronze_path, f"{root}/checkpoints/bronze_{spec.name}")
         merge = SilverMerge(spark, f"{root}/silver/{spec.name}", spec)
         merge.run(read_bronze(spark, bronze_path, spec))
