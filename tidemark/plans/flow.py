@@ -41,7 +41,7 @@ def run_layers(spark: SparkSession, topics: dict, root: str,
         ingest_available(spark, stream, spec, bronze_path, f"{root}/checkpoints/bronze_{spec.name}")
         merge = SilverMerge(spark, f"{root}/silver/{spec.name}", spec)
         merge.run(read_bronze(spark, bronze_path, spec))
-        silver[spec.silver_name] = merge.silver()
+        silver[spec.silver_name] = merge.silver_or_empty()
 
     report_folder = f"{root}/checks/silver"
     quality.run_checks(silver, quality.SILVER_CHECKS).write.mode("overwrite").parquet(report_folder)

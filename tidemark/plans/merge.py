@@ -100,6 +100,13 @@ class SilverMerge:
         st = self.state.read()
         return None if st is None else silver_from_state(st, self.spec)
 
+    def silver_or_empty(self) -> DataFrame:
+        """Silver, or an empty table with Silver's columns before the first merge."""
+        current = self.silver()
+        if current is None:
+            return self.spark.createDataFrame([], self.spec.silver_ddl)
+        return current
+
 
 class UpsertOnlyMerge:
     """Upsert-only incremental merge: each run ranks its own load and replaces rows."""

@@ -112,6 +112,12 @@ class TableSpec:
         })
         return ", ".join(f"`{c}` {types[c]}" for c in self.bronze_columns)
 
+    @property
+    def silver_ddl(self) -> str:
+        types = {f.name: f.stored_type for f in self.payload}
+        types.update({"last_operation": "string", TS_COL: "bigint", LOADED_COL: "timestamp"})
+        return ", ".join(f"`{c}` {types[c]}" for c in self.silver_columns)
+
     @property
     def silver_columns(self) -> list[str]:
         return ([f.name for f in self.fields] + ["last_operation", TS_COL, LOADED_COL]
