@@ -19,6 +19,9 @@ from tidemark.spec import LOADED_COL
 MONEY_SUM = "decimal(20,2)"
 MONEY_AVG = "decimal(14,6)"
 
+DAILY_REVENUE_DDL = ("order_date_day date, total_orders bigint, total_revenue decimal(20,2), "
+                     "avg_order_value decimal(14,6)")
+
 
 def _money_aggs(amount: Column, count_name: str, sum_name: str) -> list[Column]:
     # Sum of decimal(10,2) is exact decimal(20,2); avg divides it by the count of

@@ -58,4 +58,5 @@ def run_layers(spark: SparkSession, topics: dict, root: str,
         "customers_by_spend": lambda: marts.customers_by_spend(
             marts.customer_order_detail(fact.read())),
     }, f"{root}/reports")
-    return daily.read()
+    published = daily.read()
+    return published if published is not None else spark.createDataFrame([], marts.DAILY_REVENUE_DDL)
