@@ -79,3 +79,17 @@ def test_key_ranges_cover_every_row(spark):
     for n in (1, 3, 8):
         got = read_in_key_ranges(df, "k", n, bounds=(0, 99))
         assert Counter(r.k for r in got.collect()) == Counter(r.k for r in df.collect())
+
+
+def test_layer_reads_and_projections(spark, tmp_path, tiny):
+    from tidemark.operators.changes import staging_view
+    from tidemark.operators.layout import union_widening
+    from tidemark.sources.tables import layer_location, read_table
+    bronze = inputs.replayed_bronze(spark, tiny, ORDERS)
+    assert "order_date_day" not in staging_view(bronze, ORDERS).columns
+    bronze.write.parquet(layer_location(str(tmp_path), "bronze", "orders"))
+    assert read_table(spark, "bronze", "orders", str(tmp_path)).count() == bronze.count()
+    old = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    new = spark.createDataFrame([(2, "b", 3)], "id bigint, v string, extra int")
+    rows = {r.id: r.extra for r in union_widening(old, new).collect()}
+    assert rows == {1: None, 2: 3}

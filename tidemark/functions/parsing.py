@@ -25,9 +25,10 @@ def parse_record(text: Column, schema: str) -> Column:
     return F.from_json(text, schema)
 
 
-def json_object_keys_or_null(text: Column) -> Column:
-    """Top-level keys of a JSON object; null when the text is not one complete object."""
-    return F.json_object_keys(text)
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object (false for arrays, scalars,
+    truncated or invalid text; null for null text)."""
+    return F.json_object_keys(text).isNotNull()
 
 
 def json_number_literal(text: Column, name: str) -> Column:

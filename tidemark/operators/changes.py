@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import field_text, parse_record, utf8_text
+from tidemark.functions.parsing import field_text, is_json_object, parse_record, utf8_text
 from tidemark.functions.typing import delete_flag, to_day, to_decimal, to_instant
 from tidemark.spec import (
     CHANGE_METADATA, DELETED_COL, LOADED_COL, OFFSET_COL, OP_COL, PARTITION_COL, TS_COL, TableSpec,
@@ -114,7 +114,7 @@ def reject_reason(messages: DataFrame, spec: TableSpec) -> Column:
     text = utf8_text(F.col(MESSAGE_VALUE))
     key = parse_record(text, f"`{spec.key}` bigint")[spec.key]
     return (F.when(F.col(MESSAGE_VALUE).isNull(), F.lit("tombstone"))
-             .when(F.json_object_keys(text).isNull(), F.lit("not_json"))
+             .when(~is_json_object(text), F.lit("not_json"))
              .when(key.isNull(), F.lit("no_key")))
 
 
@@ -152,7 +152,7 @@ def unwrap_envelopes(raw: DataFrame) -> DataFrame:
     env = parse_record(text, ENVELOPE_SCHEMA)
     is_delete = env["op"] == F.lit("d")
     tomb = F.col(MESSAGE_VALUE).isNull()
-    keep = tomb | (F.json_object_keys(text).isNotNull() & env["source"].isNotNull())
+    keep = tomb | (is_json_object(text) & env["source"].isNotNull())
     return raw.where(keep).select(
         F.col(MESSAGE_PARTITION).cast("int").alias(MESSAGE_PARTITION),
         F.col(MESSAGE_OFFSET).cast("bigint").alias(MESSAGE_OFFSET),
