@@ -66,3 +66,15 @@ def test_as_of_filter_is_pushed_to_the_scan(spark, tmp_path, tiny):
     past = history.as_of_time(spark.read.parquet(str(tmp_path / "b")), "2024-03-01 00:00:00")
     plan = past._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(_ingested_at), LessThanOrEqual(_ingested_at" in plan
+
+
+def test_customers_as_of_matches_plain_python(spark, odd):
+    import datetime as dt
+    from helpers import brute_rows, rows_of
+    from tidemark.plans import silver_jobs
+    cols = ["customer_id", "customer_name", "join_date", "last_operation", "_cdc_ts_ms", "_ingested_at"]
+    cut = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    past = [r for r in brute.bronze_customers(f"{odd}/customer_messages.parquet") if r["_ingested_at"] <= cut]
+    want = brute_rows([dict(r, last_operation=r["_cdc_op"]) for r in brute.silver(past, "customer_id").values()],
+                      cols)
+    assert rows_of(silver_jobs.customers_silver_as_of_time(spark, odd), cols) == want

@@ -134,6 +134,14 @@ def silver_as_of_time(spark: SparkSession, data_dir: str, ts: str = "2024-03-01
     return build_silver(past, ORDERS)
 
 
+def customers_silver_as_of_time(spark: SparkSession, data_dir: str,
+                               ts: str = "2024-03-01 00:00:00") -> DataFrame:
+    """Silver customers rebuilt from the Bronze customers log as it stood at ``ts``."""
+    use_utc(spark)
+    past = history.as_of_time(inputs.replayed_bronze(spark, data_dir, CUSTOMERS), ts)
+    return build_silver(past, CUSTOMERS)
+
+
 def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders where the upsert-only merge disagrees with the apply merge.
 
