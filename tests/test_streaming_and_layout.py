@@ -93,3 +93,30 @@ def test_layer_reads_and_projections(spark, tmp_path, tiny):
     new = spark.createDataFrame([(2, "b", 3)], "id bigint, v string, extra int")
     rows = {r.id: r.extra for r in union_widening(old, new).collect()}
     assert rows == {1: None, 2: 3}
+
+
+def test_streaming_upsert_resumes_on_its_checkpoint(spark, tmp_path, tiny):
+    bronze = str(tmp_path / "bronze")
+    log = inputs.replayed_bronze(spark, tiny, ORDERS)
+    early = F.col("_ingested_at") < F.lit("2024-04-01").cast("timestamp")
+    log.where(early).write.parquet(bronze)
+
+    def run():
+        stream = spark.readStream.schema(ORDERS.bronze_ddl).parquet(bronze)
+        return upsert_stream(spark, stream, ORDERS, str(tmp_path / "silver"), str(tmp_path / "ck"))
+
+    first = run()
+    assert rows_of(silver_of(first, ORDERS), ORDERS.silver_columns) == \
+        rows_of(build_silver_of(log.where(early)), ORDERS.silver_columns)
+    versions = len(first.published())
+    assert len(run().published()) == versions          # nothing new: no batch, no version
+    log.where(~early).write.mode("append").parquet(bronze)
+    table = run()
+    assert len(table.published()) == versions + 1
+    assert rows_of(silver_of(table, ORDERS), ORDERS.silver_columns) == \
+        rows_of(inputs.silver_orders(spark, tiny), ORDERS.silver_columns)
+
+
+def build_silver_of(bronze):
+    from tidemark.operators.state import build_silver
+    return build_silver(bronze, ORDERS)
