@@ -23,9 +23,6 @@ from tidemark.streaming.upsert import silver_of, upsert_stream
 # time; the first run finds an empty target and reads everything before them.
 INCREMENTAL_RUNS = 8
 
-# Files of the replayed Bronze log, each covering a contiguous range of loads.
-LOG_FILES = 16
-
 
 def orders_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders from the whole Bronze log: winner per order, deletes removed."""
@@ -40,17 +37,16 @@ def customers_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized_bronze(spark: SparkSession, data_dir: str, spec: TableSpec, run_dir: str) -> DataFrame:
-    """Write the replayed Bronze log once and read it back, clustered by load time.
+    """Write the replayed Bronze log once and read it back, sorted by load time.
 
     Merge runs then select their loads from files instead of re-decoding the
-    topic, and the load-time filter skips every file outside the run's
-    range by its min/max statistics (as files written by each ingest run
-    would be).
+    topic.  A topic archive is stored in arrival order, so each input split
+    already covers a narrow span of load times; sorting within splits (no
+    shuffle) keeps that, and the load-time filter of a run skips files and
+    row groups outside its span by their min/max statistics.
     """
     path = f"{run_dir}/bronze/{spec.name}"
-    replayed = inputs.replayed_bronze(spark, data_dir, spec)
-    (replayed.repartitionByRange(LOG_FILES, LOADED_COL).sortWithinPartitions(LOADED_COL)
-             .write.parquet(path))
+    inputs.replayed_bronze(spark, data_dir, spec).sortWithinPartitions(LOADED_COL).write.parquet(path)
     return read_bronze(spark, path, spec)
 
 
