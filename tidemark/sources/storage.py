@@ -63,6 +63,8 @@ def count_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> d
     """Data files per sub-folder (``""`` for the top level), recursively."""
     fs, p = _fs(spark, folder)
     out: dict[str, int] = {}
+    if not fs.exists(p):
+        return out
     it = fs.listFiles(p, True)
     root = str(fs.makeQualified(p).toString()).rstrip("/")
     while it.hasNext():

@@ -14,6 +14,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.storage import count_files
+
 MESSAGE_SCHEMA = (
     "kafka_topic string, kafka_partition int, kafka_offset bigint, "
     "kafka_key binary, kafka_value binary, kafka_ts timestamp"
@@ -72,6 +74,11 @@ def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     ``path`` is a folder, or one file (read through a file-name filter on its
     folder).  ``ignore_missing`` skips files deleted between listing and
     reading, the file-source counterpart of Kafka's ``failOnDataLoss=false``.
+
+    An archive of fewer files than the cluster has cores is read by only a
+    few tasks, and decoding JSON is the costly step, so its records are
+    spread round-robin over all cores first.  A large archive (many files)
+    is already read in parallel and is not shuffled.
     """
     folder, pattern = _split(path)
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
@@ -81,4 +88,12 @@ def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if ignore_missing:
         reader = reader.option("ignoreMissingFiles", "true")
-    return reader.load(folder)
+    stream = reader.load(folder)
+    cores = spark.sparkContext.defaultParallelism
+    if _file_count(spark, path, fmt) < cores:
+        stream = stream.repartition(cores)
+    return stream
+
+
+def _file_count(spark: SparkSession, path: str, fmt: str) -> int:
+    return sum(count_files(spark, path, suffix="." + fmt).values())
