@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.storage import count_files
+from tidemark.sources.storage import count_files_up_to
 
 MESSAGE_SCHEMA = (
     "kafka_topic string, kafka_partition int, kafka_offset bigint, "
@@ -90,10 +90,6 @@ def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = reader.option("ignoreMissingFiles", "true")
     stream = reader.load(folder)
     cores = spark.sparkContext.defaultParallelism
-    if _file_count(spark, path, fmt) < cores:
+    if count_files_up_to(spark, path, cores, suffix="." + fmt) < cores:
         stream = stream.repartition(cores)
     return stream
-
-
-def _file_count(spark: SparkSession, path: str, fmt: str) -> int:
-    return sum(count_files(spark, path, suffix="." + fmt).values())
