@@ -72,7 +72,7 @@ def scheduled_merge(spark: SparkSession, data_dir: str, spec: TableSpec, run_dir
 
 def _merged(spark: SparkSession, data_dir: str, spec: TableSpec, label: str) -> DataFrame:
     run = prepare(spark, label)
-    silver = scheduled_merge(spark, data_dir, spec, run).silver()
+    silver = scheduled_merge(spark, data_dir, spec, run).silver_or_empty()
     return silver.select(*spec.silver_columns)
 
 
@@ -109,13 +109,15 @@ def silver_merge_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     merge = scheduled_merge(spark, data_dir, ORDERS, run)
     bronze = read_bronze(spark, f"{run}/bronze/orders", ORDERS)
     loads = load_times(bronze)
+    if not loads:
+        return merge.silver_or_empty().select(*ORDERS.silver_columns)
     first = bronze.where(F.col("_ingested_at") == F.lit(loads[0]))
     last = bronze.where(F.col("_ingested_at") == F.lit(loads[-1]))
     merge.merge(first)
     merge.merge(last)
     merge.merge(last, publish=False)
     merge.merge(last)
-    return merge.silver().select(*ORDERS.silver_columns)
+    return merge.silver_or_empty().select(*ORDERS.silver_columns)
 
 
 def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:

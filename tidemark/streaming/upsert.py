@@ -32,6 +32,9 @@ def upsert_stream(spark: SparkSession, bronze_stream: DataFrame, spec: TableSpec
     return table
 
 
-def silver_of(table: VersionedTable, spec: TableSpec) -> DataFrame | None:
+def silver_of(table: VersionedTable, spec: TableSpec) -> DataFrame:
+    """Silver from the published state; empty (with Silver's columns) before any batch."""
     state = table.read()
-    return None if state is None else silver_from_state(state, spec)
+    if state is None:
+        return table.spark.createDataFrame([], spec.silver_ddl)
+    return silver_from_state(state, spec)
