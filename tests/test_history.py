@@ -78,3 +78,20 @@ def test_customers_as_of_matches_plain_python(spark, odd):
     want = brute_rows([dict(r, last_operation=r["_cdc_op"]) for r in brute.silver(past, "customer_id").values()],
                       cols)
     assert rows_of(silver_jobs.customers_silver_as_of_time(spark, odd), cols) == want
+
+
+def test_daily_revenue_history_matches_per_load_rebuilds(spark, tiny):
+    from tidemark.plans import gold_jobs
+    rows = brute.bronze_orders(f"{tiny}/order_messages.parquet")
+    loads = sorted({r["_ingested_at"] for r in rows})
+    previous, want = {}, {}
+    for load in loads:
+        now = brute.daily_revenue(brute.silver([r for r in rows if r["_ingested_at"] <= load], "order_id"))
+        for day in set(now) | set(previous):
+            value = now.get(day, (0, None, None))
+            if value != previous.get(day, (0, None, None)):
+                want[(load.replace(tzinfo=None), day)] = value
+        previous = now
+    got = {(r.loaded_at, r.order_date_day): (r.total_orders, r.total_revenue, r.avg_order_value)
+           for r in gold_jobs.daily_revenue_history(spark, tiny).collect()}
+    assert got == want

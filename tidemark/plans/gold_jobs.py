@@ -43,6 +43,12 @@ def daily_revenue_as_of(spark: SparkSession, data_dir: str, ts: str = "2024-03-0
     return marts.agg_daily_revenue(build_silver(past, ORDERS))
 
 
+def daily_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily revenue as published after each scheduled load, for the days it changed."""
+    use_utc(spark)
+    return history.daily_revenue_history(inputs.replayed_bronze(spark, data_dir, ORDERS))
+
+
 def customer_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer id and name: orders, total and average spend, last order day."""
     return marts.customer_order_detail(fact_orders(spark, data_dir))
