@@ -120,3 +120,14 @@ def test_streaming_upsert_resumes_on_its_checkpoint(spark, tmp_path, tiny):
 def build_silver_of(bronze):
     from tidemark.operators.state import build_silver
     return build_silver(bronze, ORDERS)
+
+
+def test_stream_ingest_of_odd_topics_equals_batch_decoding(spark, tmp_path, odd):
+    from tidemark.spec import CUSTOMERS
+    for spec, table in ((ORDERS, "order_messages"), (CUSTOMERS, "customer_messages")):
+        bronze = str(tmp_path / spec.name)
+        stream = read_message_stream(spark, inputs.table_path(odd, table))
+        ingest_available(spark, stream, spec, bronze, str(tmp_path / f"ck_{spec.name}"))
+        cols = [c for c in spec.bronze_columns if c != "_ingested_at"]
+        assert rows_of(read_bronze(spark, bronze, spec), cols) == \
+            rows_of(inputs.replayed_bronze(spark, odd, spec), cols)
