@@ -143,3 +143,14 @@ def test_source_read_matches_duckdb(spark, odd):
                   key=repr)
     got = sorted((norm(tuple(r)) for r in gold_jobs.read_source_orders(spark, odd).collect()), key=repr)
     assert got == want
+
+
+def test_exported_report_is_one_ordered_file(spark, tmp_path, odd):
+    from tidemark.sources.tables import read_csv
+    gold_jobs.export_reports(spark, odd, str(tmp_path))
+    folder = tmp_path / "reports" / "customers_by_spend"
+    files = sorted(folder.glob("part-*.csv"))
+    assert len(files) == 1
+    want = [tuple(r) for r in gold_jobs.customers_by_spend(spark, odd).collect()]
+    back = read_csv(spark, str(folder), gold_jobs.customers_by_spend(spark, odd).schema).collect()
+    assert [tuple(r) for r in back] == want

@@ -79,17 +79,21 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }, f"{run}/reports")
 
 
-def export(spark: SparkSession, reports: dict, folder: str) -> DataFrame:
+def export(spark: SparkSession, reports: dict, folder: str, single_file: bool = True) -> DataFrame:
     """Export each report to ``folder/<name>``; a failure does not stop the others.
 
-    ``rows`` counts the data rows read back from what was written.
+    Each report becomes one CSV file with a header and its rows in order (the
+    sort runs distributed; only the final write is one task, which suits
+    reports sized by days or customers).  ``single_file=False`` writes ordered
+    part files in parallel instead.  ``rows`` counts the data rows read back
+    from what was written.
     """
     results = []
     for name, build in reports.items():
         try:
             df = build()
             path = f"{folder}/{name}"
-            write_csv(df, path)
+            write_csv(df, path, single_file=single_file)
             rows = read_csv(spark, path, df.schema).count()
             results.append((name, rows, "ok"))
         except Exception:  # a failed report is reported, never fatal

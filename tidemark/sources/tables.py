@@ -113,7 +113,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("quote", '"')
-        .option("escape", '"').option("encoding", "UTF-8").csv(path))
+        .option("escape", '"').option("encoding", "UTF-8")
+        # Values are written as they are: no trimming of leading or trailing blanks.
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -124,4 +127,5 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """
     return (spark.read.schema(schema).option("header", True).option("quote", '"')
                  .option("escape", '"').option("multiLine", True)
+                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                  .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
