@@ -129,3 +129,14 @@ def test_customer_rejects_cover_dropped_positions(spark, odd):
     everything = {(r[0], r[1]) for r in msgs.select("kafka_partition", "kafka_offset").distinct().collect()}
     assert not kept & set(dropped) and kept | set(dropped) == everything
     assert set(dropped.values()) <= {"tombstone", "not_json", "no_key"}
+
+
+def test_customer_snapshot_round_trip(spark, odd):
+    snap = bronze_jobs.snapshot_to_changes(spark, odd).where(F.col("topic") == CUSTOMERS.topic)
+    msgs = snap.select(F.col("value").cast("binary").alias("kafka_value"), F.lit(0).alias("kafka_partition"),
+                       F.col("entity_id").alias("kafka_offset"))
+    typed = changes.messages_to_bronze(msgs, CUSTOMERS, F.lit(None).cast("timestamp"))
+    source = inputs.read(spark, odd, "source_customers")
+    cols = ["customer_id", "customer_name", "join_date"]
+    assert typed.select(*cols).exceptAll(source.select(*cols)).count() == 0
+    assert source.select(*cols).exceptAll(typed.select(*cols)).count() == 0
