@@ -74,3 +74,50 @@ def test_winners(spark, odd):
     assert rows_of(bronze_jobs.latest_order_events(spark, odd), cols) == want
     hidden = {k for k, r in brute.winners(rows, "order_id").items() if r["_cdc_op"] is None}
     assert {r.order_id for r in bronze_jobs.null_op_keys(spark, odd).collect()} == hidden
+
+
+def test_envelopes_to_bronze(spark, odd):
+    cols = ["order_id", "customer_id", "amount", "order_date", "order_date_day", "_cdc_deleted", "_cdc_op",
+            "_cdc_ts_ms", "_kafka_partition", "_kafka_offset"]
+    want = Counter()
+    for m in brute.read_rows(f"{odd}/binlog_changes.parquet"):
+        env = brute.parse(m["kafka_value"])
+        if env is None or not isinstance(env.get("source"), dict):
+            continue
+        src = env["source"]
+        if (src.get("db"), src.get("table")) != ("source_db", "orders"):
+            continue
+        op = env.get("op")
+        image = (env.get("before") if op == "d" else env.get("after")) or {}
+        if not isinstance(image, dict) or brute.as_int(image.get("order_id")) is None:
+            continue
+        od = brute.as_instant(image.get("order_date"))
+        want[(brute.as_int(image.get("order_id")), brute.as_int(image.get("customer_id")),
+              brute.as_decimal(image.get("amount"), 10, 2), od.replace(tzinfo=None) if od else None,
+              od.date() if od else None, op == "d", op, brute.as_int(env.get("ts_ms")),
+              m["kafka_partition"], m["kafka_offset"])] += 1
+    got = Counter(tuple(r) for r in bronze_jobs.envelope_to_bronze(spark, odd).select(*cols).collect())
+    assert got == want
+
+
+def test_load_time_reads(spark, odd):
+    import datetime as dt
+    rows = brute.bronze_orders(f"{odd}/order_messages.parquet")
+    cols = ["order_id", "_cdc_ts_ms", "_kafka_partition", "_kafka_offset", "_ingested_at"]
+    mark = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    cut = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    assert rows_of(bronze_jobs.new_since_mark(spark, odd), cols) == \
+        brute_rows([r for r in rows if r["_ingested_at"] > mark], cols)
+    assert rows_of(bronze_jobs.as_of_time(spark, odd), cols) == \
+        brute_rows([r for r in rows if r["_ingested_at"] <= cut], cols)
+    top = max(rows, key=lambda r: (r["_ingested_at"], r["_cdc_ts_ms"] is not None, r["_cdc_ts_ms"] or 0,
+                                   r["_kafka_partition"], r["_kafka_offset"]))
+    latest = bronze_jobs.latest_ingested(spark, odd).collect()
+    assert [(r.order_id, r._kafka_partition, r._kafka_offset) for r in latest] == \
+        [(top["order_id"], top["_kafka_partition"], top["_kafka_offset"])]
+    loads = sorted({r["_ingested_at"] for r in rows})
+    history = bronze_jobs.load_history(spark, odd).orderBy("version").collect()
+    assert [h.loaded_at for h in history] == [x.replace(tzinfo=None) for x in loads]
+    counts = Counter(r["_ingested_at"].replace(tzinfo=None) for r in rows)
+    deletes = Counter(r["_ingested_at"].replace(tzinfo=None) for r in rows if r["_cdc_op"] == "d")
+    assert all(h.row_count == counts[h.loaded_at] and h.deletes == deletes[h.loaded_at] for h in history)
