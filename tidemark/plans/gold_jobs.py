@@ -79,21 +79,26 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }, f"{run}/reports")
 
 
-def export(spark: SparkSession, reports: dict, folder: str, single_file: bool = True) -> DataFrame:
+# Reports up to this many rows are written as one CSV file by one task.
+SINGLE_FILE_ROWS = 5_000_000
+
+
+def export(spark: SparkSession, reports: dict, folder: str,
+           single_file_rows: int = SINGLE_FILE_ROWS) -> DataFrame:
     """Export each report to ``folder/<name>``; a failure does not stop the others.
 
-    Each report becomes one CSV file with a header and its rows in order (the
-    sort runs distributed; only the final write is one task, which suits
-    reports sized by days or customers).  ``single_file=False`` writes ordered
-    part files in parallel instead.  ``rows`` counts the data rows read back
-    from what was written.
+    A report of at most ``single_file_rows`` rows (counted first) becomes one
+    CSV file with a header and its rows in order: the sort runs distributed
+    and only the final write is one task.  A larger report is written as
+    ordered part files in parallel, each with a header, whose names follow
+    the order.  ``rows`` counts the data rows read back from what was written.
     """
     results = []
     for name, build in reports.items():
         try:
             df = build()
             path = f"{folder}/{name}"
-            write_csv(df, path, single_file=single_file)
+            write_csv(df, path, single_file=df.count() <= single_file_rows)
             rows = read_csv(spark, path, df.schema).count()
             results.append((name, rows, "ok"))
         except Exception:  # a failed report is reported, never fatal
