@@ -154,3 +154,21 @@ def test_exported_report_is_one_ordered_file(spark, tmp_path, odd):
     want = [tuple(r) for r in gold_jobs.customers_by_spend(spark, odd).collect()]
     back = read_csv(spark, str(folder), gold_jobs.customers_by_spend(spark, odd).schema).collect()
     assert [tuple(r) for r in back] == want
+
+
+def test_large_report_is_written_as_ordered_parts(spark, tmp_path):
+    from tidemark.sources.tables import read_csv
+    df = spark.range(0, 400, 1, 4).selectExpr("id", "cast(id * 3 as string) as v").orderBy(F.desc("id"))
+    # Keep the sort's partitions apart so the small frame still yields several parts.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = gold_jobs.export(spark, {"big": lambda: df}, str(tmp_path), single_file_rows=100)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [tuple(r) for r in out.collect()] == [("big", 400, "ok")]
+    parts = sorted((tmp_path / "big").glob("part-*.csv"))
+    assert len(parts) > 1
+    ids = []
+    for part in parts:
+        ids += [r.id for r in read_csv(spark, str(part), df.schema).collect()]
+    assert ids == list(range(399, -1, -1))
