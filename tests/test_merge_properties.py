@@ -53,3 +53,29 @@ def test_random_logs(spark, events, cut):
     merge.run(bronze)
     result = merge.silver()
     assert (rows_of(result, COLS) if result is not None else brute_rows([], COLS)) == silver
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(event, min_size=1, max_size=25))
+def test_revenue_history_on_random_logs(spark, events):
+    from tidemark.operators.history import daily_revenue_history
+    rows = to_rows(events)
+    for i, r in enumerate(rows):
+        # Spread orders over two days and leave some amounts out.
+        r["order_date"] = T0 + dt.timedelta(days=i % 2)
+        r["order_date_day"] = r["order_date"].date()
+        if i % 5 == 4:
+            r["amount"] = None
+    bronze = spark.createDataFrame([tuple(r[c] for c in ORDERS.bronze_columns) for r in rows],
+                                   ORDERS.bronze_ddl)
+    previous, want = {}, {}
+    for load in sorted({r["_ingested_at"] for r in rows}):
+        now = brute.daily_revenue(brute.silver([r for r in rows if r["_ingested_at"] <= load], "order_id"))
+        for day in set(now) | set(previous):
+            value = now.get(day, (0, None, None))
+            if value != previous.get(day, (0, None, None)):
+                want[(load.replace(tzinfo=None), day)] = value
+        previous = now
+    got = {(r.loaded_at, r.order_date_day): (r.total_orders, r.total_revenue, r.avg_order_value)
+           for r in daily_revenue_history(bronze).collect()}
+    assert got == want
