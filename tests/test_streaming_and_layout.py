@@ -131,3 +131,36 @@ def test_stream_ingest_of_odd_topics_equals_batch_decoding(spark, tmp_path, odd)
         cols = [c for c in spec.bronze_columns if c != "_ingested_at"]
         assert rows_of(read_bronze(spark, bronze, spec), cols) == \
             rows_of(inputs.replayed_bronze(spark, odd, spec), cols)
+
+
+def test_add_column_rewrites_no_file(spark, tmp_path, tiny):
+    import uuid
+    from tidemark.sources.tables import add_column, ensure_table
+    bronze = str(tmp_path / "bronze")
+    ingest_available(spark, read_message_stream(spark, inputs.table_path(tiny, "order_messages")),
+                     ORDERS, bronze, str(tmp_path / "ck"))
+    name = f"bronze_{uuid.uuid4().hex[:8]}"
+    ensure_table(spark, name, ORDERS.bronze_ddl, bronze, ORDERS.partition_by)
+    before = sorted((p.name, p.stat().st_mtime_ns) for p in (tmp_path / "bronze").rglob("*.parquet"))
+    assert add_column(spark, name, "discount", "decimal(5,2)") is True
+    assert add_column(spark, name, "discount", "decimal(5,2)") is False
+    after = sorted((p.name, p.stat().st_mtime_ns) for p in (tmp_path / "bronze").rglob("*.parquet"))
+    assert before == after
+    assert spark.table(name).where("discount IS NOT NULL").count() == 0
+
+
+def test_recluster_layout(spark, tmp_path, tiny):
+    import pyarrow.parquet as pq
+    silver = inputs.silver_orders(spark, tiny)
+    recluster(silver, ["customer_id", "order_date"], str(tmp_path / "c"), files=4)
+    ranges = []
+    for f in sorted((tmp_path / "c").glob("part-*.parquet")):
+        t = pq.read_table(f).to_pylist()
+        keys = [(r["customer_id"] is not None, r["customer_id"] or 0, r["order_date"] is not None,
+                 r["order_date"] or 0) for r in t]
+        assert keys == sorted(keys)
+        ids = [r["customer_id"] for r in t if r["customer_id"] is not None]
+        if ids:
+            ranges.append((min(ids), max(ids)))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
