@@ -94,3 +94,17 @@ def test_reconcile_and_stale_rows(spark, odd):
             stale[k] = "differs"
     got = {r.order_id: r.status for r in silver_jobs.stale_silver_rows(spark, odd).collect()}
     assert got == stale
+
+
+def test_not_null_rows(spark, odd):
+    from collections import Counter
+    orders, customers = silver_pair(odd)
+    want = Counter()
+    for table, rows, cols in (("orders_silver", orders, ("order_id", "customer_id", "amount")),
+                              ("customers_silver", customers, ("customer_id", "customer_name"))):
+        for k, r in rows.items():
+            for c in cols:
+                if r[c] is None:
+                    want[(f"{table}.{c}.not_null", k)] += 1
+    got = Counter((r.check_name, r.key_value) for r in check_jobs.check_not_null(spark, odd).collect())
+    assert got == want

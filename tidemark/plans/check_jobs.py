@@ -34,22 +34,27 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-NOT_NULL = (("orders_silver", "order_id", "order_id"), ("orders_silver", "customer_id", "order_id"),
-            ("orders_silver", "amount", "order_id"), ("customers_silver", "customer_id", "customer_id"),
-            ("customers_silver", "customer_name", "customer_id"))
+NOT_NULL = {"orders_silver": ("order_id", ["order_id", "customer_id", "amount"]),
+            "customers_silver": ("customer_id", ["customer_id", "customer_name"])}
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows with a null in a column that must be filled, one row per check and row."""
+    """Silver rows with a null in a column that must be filled, one row per check and row.
+
+    Each table is read once: rows with any null are kept and expanded into one
+    row per failing check.
+    """
     t = _silver(spark, data_dir)
-    parts = [quality.check_not_null(t[table], col).select(
-                 F.lit(f"{table}.{col}.not_null").alias("check_name"),
-                 F.col(key).cast("bigint").alias("key_value"))
-             for table, col, key in NOT_NULL]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = []
+    for table, (key, cols) in NOT_NULL.items():
+        failing = [F.when(F.col(c).isNull(), F.lit(f"{table}.{c}.not_null")) for c in cols]
+        any_null = F.lit(False)
+        for c in cols:
+            any_null = any_null | F.col(c).isNull()
+        parts.append(t[table].where(any_null).select(
+            F.explode(F.filter(F.array(*failing), lambda x: x.isNotNull())).alias("check_name"),
+            F.col(key).cast("bigint").alias("key_value")))
+    return parts[0].unionByName(parts[1])
 
 
 def check_customer_exists(spark: SparkSession, data_dir: str) -> DataFrame:
