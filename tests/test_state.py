@@ -110,3 +110,15 @@ def test_winner_plan_limits_before_shuffle(spark, tiny):
         .queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_scheduled_merges_equal_rebuilds(spark, odd):
+    from tidemark.plans import silver_jobs
+    from tidemark.spec import CUSTOMERS
+    for spec, merged, built in ((ORDERS, silver_jobs.orders_silver_merge, silver_jobs.orders_silver_build),
+                                (CUSTOMERS, silver_jobs.customers_silver_merge,
+                                 silver_jobs.customers_silver_build)):
+        cols = spec.silver_columns
+        assert rows_of(merged(spark, odd), cols) == rows_of(built(spark, odd), cols)
+    replay = silver_jobs.silver_merge_replay(spark, odd)
+    assert rows_of(replay, SILVER_COLS) == rows_of(silver_jobs.orders_silver_build(spark, odd), SILVER_COLS)
