@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.llm.words import LOWER, RangeHash, Texts, Words, add_column, find_words, mix, text_counts, windows
+from tidemark.llm.words import LOWER, PLAIN, RangeHash, Texts, Words, add_column, find_words, mix, text_counts, windows
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_upper", "n_digits", "n_marks"]
@@ -54,7 +54,7 @@ SYMBOLS = _one_of(b"#*$%&|<>")
 UPPER = LOWER != np.arange(256)
 DIGITS = _one_of(b"0123456789")
 MARKS = _one_of(b"!?")
-CHAR_STARTS = (np.arange(256) & 0xC0) != 0x80
+WORD_CHARS = ((np.arange(256) & 0xC0) != 0x80) & (PLAIN > 0)
 
 
 def repeated_words(hashes: np.ndarray, words: Words, n_texts: int) -> np.ndarray:
@@ -95,9 +95,7 @@ def text_stats(texts: Texts) -> pa.Array:
     words, ranges = find_words(texts), RangeHash(texts.data)
     hashes = ranges(words.start, words.end)
     lines, dup_lines = line_counts(texts, ranges, words)
-    blank = texts.data == 0x20
-    blank |= (texts.data >= 0x09) & (texts.data <= 0x0D)
-    found = [np.diff(words.first), text_counts(texts, CHAR_STARTS[texts.data] & ~blank),
+    found = [np.diff(words.first), text_counts(texts, WORD_CHARS[texts.data]),
              text_counts(texts, SYMBOLS[texts.data]), dup_lines,
              repeated_words(hashes, words, len(texts)), lines,
              *(text_counts(texts, kind[texts.data]) for kind in (UPPER, DIGITS, MARKS))]

@@ -24,8 +24,9 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
-SPACE = np.zeros(256, bool)
-SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# The kind of each byte: 0 separates words, and a word ends where the kind changes.
+PLAIN = np.ones(256, np.uint8)
+PLAIN[[0x20, *range(0x09, 0x0E)]] = 0
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -106,18 +107,14 @@ def chunks(texts: Texts, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, Texts]
         lo = hi
 
 
-def find_words(texts: Texts) -> Words:
+def find_words(texts: Texts, kinds: np.ndarray = PLAIN) -> Words:
     """Locate the words of every text; a word never runs on into the next text."""
-    inside = ~SPACE[texts.data]
-    filled = texts.bounds[:-1][np.diff(texts.bounds) > 0]
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    opens[filled] = inside[filled]
-    closes = inside.copy()
-    closes[:-1] &= ~inside[1:]
-    last = filled[1:] - 1
-    closes[last] = inside[last]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    kind = np.zeros(len(texts.data) + 2, np.uint8)
+    kind[1:-1] = kinds[texts.data]
+    inside = kind[1:-1] > 0
+    edge = kind[1:] != kind[:-1]
+    edge[texts.bounds] = True
+    start, end = np.flatnonzero(edge[:-1] & inside), np.flatnonzero(edge[1:] & inside) + 1
     first = np.searchsorted(start, texts.bounds)
     return Words(start, end, np.repeat(np.arange(len(texts)), np.diff(first)), first)
 
