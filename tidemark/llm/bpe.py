@@ -26,8 +26,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from tokenizers import Tokenizer
 
 from tidemark.llm.pretokens import split_pretokens
-from tidemark.llm.vocabulary import FREQUENT_WORDS, Lookup, Split, frequent_words, signed, word_table
-from tidemark.llm.words import as_texts, chunks
+from tidemark.llm.vocabulary import FREQUENT_WORDS, Lookup, Split, frequent_words, word_table
+from tidemark.llm.words import as_texts, chunks, signed
 from tidemark.session import materialize, new_run_dir
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tidemark.llm.bpe import encoded_words, read_tokenizer, splitter
-from tidemark.llm.vocabulary import FREQUENT_WORDS, frequent_words, signed
-from tidemark.llm.words import Texts, add_column
+from tidemark.llm.vocabulary import FREQUENT_WORDS, frequent_words
+from tidemark.llm.words import Texts, add_column, signed
 from tidemark.session import materialize, new_run_dir
 
 SUMS = StructType([

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Texts, Words, as_texts, chunks
+from tidemark.llm.words import Texts, Words, as_texts, chunks, signed
 
 FREQUENT_WORDS = 1 << 20
 
@@ -23,10 +23,6 @@ FREQUENT_WORDS = 1 << 20
 Split = Callable[[Texts], tuple[np.ndarray, Words, np.ndarray]]
 
 
-def signed(keys: np.ndarray) -> np.ndarray:
-    return keys.view(np.int64)
-
-
 def word_table(texts: DataFrame, split: Split) -> DataFrame:
     """Every distinct word of a one-column table of texts: key, word (bytes) and count n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def signed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as Spark's 64-bit integers."""
+    return hashes.view(np.int64)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits."""
     h = h ^ (h >> np.uint64(32))
