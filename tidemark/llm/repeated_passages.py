@@ -215,3 +215,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str, size: int = 240) -> DataFrame:
+    """``docs`` without the passages of ``size`` bytes or more, some 40 words, that occur elsewhere.
+
+    Characters that a cut splits are dropped; ``n_chars`` follows the new text.
+    """
+    rest = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    return (remove_repeats(docs, size=size)
+            .withColumn("text", F.when(F.size("removed") > 0, rest).otherwise(F.col("text")))
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
