@@ -38,6 +38,7 @@ CLASSES = END + 1
 SEGMENT = 128
 ROUNDS = 8
 PRIOR = 200.0
+TOKENS_PER_TASK = 1_000_000
 
 
 def split_lower(texts: Texts) -> tuple[np.ndarray, Words, np.ndarray]:
@@ -133,6 +134,9 @@ def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train(sequences: DataFrame, share: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Markov:
     """Baum-Welch on a one-column table of class sequences."""
     model = start_model(share, states)
+    # Each task sends counts for every class, so it should see many more tokens than there are classes.
+    size = sequences.agg(F.sum(F.length(sequences.columns[0]))).first()[0] or 0
+    sequences = sequences.coalesce(max(1, size // 2 // TOKENS_PER_TASK))
     for _ in range(rounds):
         def count(batches: Iterator[pa.RecordBatch], model: Markov = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states + states * states + CLASSES * states)
