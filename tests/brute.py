@@ -62,7 +62,7 @@ def as_instant(v):
     except ValueError:
         return None
     if t.tzinfo is None:
-        t = t.replace(tzinfo=UTC)
+        return None
     return t.astimezone(UTC)
 
 

@@ -5,8 +5,13 @@ from collections import Counter
 from decimal import Decimal
 
 import brute
-from helpers import brute_rows, rows_of
+from pyspark.sql import functions as F
+
+from helpers import brute_rows, messages, rows_of
+from tidemark.functions.typing import to_instant
+from tidemark.operators.changes import decode_changes, decode_rejects
 from tidemark.plans import bronze_jobs
+from tidemark.spec import ORDERS
 
 RAW = ["order_id", "customer_id", "amount", "order_date", "__deleted", "__op", "__ts_ms", "__db", "__table"]
 
@@ -121,3 +126,18 @@ def test_load_time_reads(spark, odd):
     counts = Counter(r["_ingested_at"].replace(tzinfo=None) for r in rows)
     deletes = Counter(r["_ingested_at"].replace(tzinfo=None) for r in rows if r["_cdc_op"] == "d")
     assert all(h.row_count == counts[h.loaded_at] and h.deletes == deletes[h.loaded_at] for h in history)
+
+
+def test_only_whole_json_objects_and_full_times_are_kept(spark):
+    """Deliberately broken values, made up for the test."""
+    bad = ['{"order_id":1} junk', '{"order_id":2}{"order_id":3}', "{'order_id':13}",
+           '{"order_id":14,"amount":NaN}', '{"order_id":4}]junk', '[{"order_id":5}]', '{"order_id":6']
+    topic = messages(spark, [*bad, {"order_id": 7, "customer_id": "x", "amount": "1.50"}])
+    kept = decode_changes(topic, ORDERS)
+    assert [(r.order_id, r.customer_id, r.amount) for r in kept.collect()] == [(7, None, "1.50")]
+    assert {(r.kafka_offset, r.reason) for r in decode_rejects(topic, ORDERS).collect()} == \
+        {(i, "not_json") for i in range(len(bad))}
+    assert kept._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+    times = ["12:30", "T10:00", "2024", "2024-01-01T00:00:00", "2024-01-01T00:00:00Z", "2024-01-01T02:00:00+02:00"]
+    found = spark.createDataFrame([(t,) for t in times], "t string").select(to_instant(F.col("t")))
+    assert [r[0] is not None for r in found.collect()] == [False] * 4 + [True] * 2

@@ -19,16 +19,29 @@ def parse_record(text: Column, schema: str) -> Column:
     """Parse flat JSON text into a struct with the given DDL schema.
 
     A field whose JSON value does not fit its type is null while the other
-    fields keep their values; text that is not JSON gives only null fields.
-    Unknown fields are ignored.
+    fields keep their values; unknown fields are ignored.  Null unless the text
+    is one complete JSON object.
     """
-    return F.from_json(text, schema)
+    return F.get(complete_records(text, schema), F.lit(0))["record"]
+
+
+def complete_records(text: Column, schema: str) -> Column:
+    """One JSON object as an array of one struct with the field ``record``; else an empty array.
+
+    The parser stops at the end of the first value and reads what it can of
+    broken text.  So the text is parsed inside an object that has one more field
+    after it, which is only found when nothing is missing or left over.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.concat(F.lit('{"record":'), text, F.lit(',"__end":1}'))
+    parsed = F.from_json(wrapped, f"record struct<{schema}>, __end int", strict)
+    return F.filter(F.array(parsed), lambda found: (found["__end"] == 1) & found["record"].isNotNull())
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one complete JSON object (false for arrays, scalars,
-    truncated or invalid text; null for null text)."""
-    return F.json_object_keys(text).isNotNull()
+    truncated or invalid text, and null)."""
+    return F.size(complete_records(text, "`__any` string")) > 0
 
 
 def json_number_literal(text: Column, name: str) -> Column:

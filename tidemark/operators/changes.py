@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import field_text, is_json_object, parse_record, utf8_text
+from tidemark.functions.parsing import complete_records, field_text, is_json_object, parse_record, utf8_text
 from tidemark.functions.typing import delete_flag, to_day, to_decimal, to_instant
 from tidemark.spec import (
     CHANGE_METADATA, DELETED_COL, LOADED_COL, OFFSET_COL, OP_COL, PARTITION_COL, TS_COL, TableSpec,
@@ -33,14 +33,15 @@ def decode_changes(messages: DataFrame, spec: TableSpec, keep: list[str] | None
     field is text: a string's content or a number's literal spelling.
     ``keep`` names message columns to carry along.
 
-    The value is decoded and parsed once per record: the parsed struct is
-    projected first and its fields are read from it.
+    The value is parsed once per record: generating a row from the parsed struct
+    keeps the optimizer from repeating the parse in a filter below it.
     """
     carry = [F.col(c) for c in (keep or [])]
     text = messages.select(utf8_text(F.col(MESSAGE_VALUE)).alias("__text"), *carry)
-    parsed = text.select(parse_record(F.col("__text"), spec.raw_schema).alias("__rec"),
-                         "__text", *carry)
-    rec = F.col("__rec")
+    keyed = F.filter(complete_records(F.col("__text"), spec.raw_schema),
+                     lambda found: found["record"][spec.key].isNotNull())
+    parsed = text.select(F.explode(keyed).alias("__rec"), "__text", *carry)
+    rec = F.col("__rec.record")
     cols: list[Column] = []
     for f in spec.payload:
         if f.kind == "id":
@@ -52,8 +53,7 @@ def decode_changes(messages: DataFrame, spec: TableSpec, keep: list[str] | None
             cols.append(rec[name].alias(name))
         else:
             cols.append(field_text(F.col("__text"), rec[name], name).alias(name))
-    return (parsed.where(rec[spec.key].isNotNull())
-                  .select(*cols, *[F.col(c) for c in (keep or [])]))
+    return parsed.select(*cols, *[F.col(c) for c in (keep or [])])
 
 
 def type_changes(raw: DataFrame, spec: TableSpec, loaded_at: Column) -> DataFrame:
@@ -152,7 +152,7 @@ def unwrap_envelopes(raw: DataFrame) -> DataFrame:
     env = parse_record(text, ENVELOPE_SCHEMA)
     is_delete = env["op"] == F.lit("d")
     tomb = F.col(MESSAGE_VALUE).isNull()
-    keep = tomb | (is_json_object(text) & env["source"].isNotNull())
+    keep = tomb | env["source"].isNotNull()
     return raw.where(keep).select(
         F.col(MESSAGE_PARTITION).cast("int").alias(MESSAGE_PARTITION),
         F.col(MESSAGE_OFFSET).cast("bigint").alias(MESSAGE_OFFSET),
