@@ -50,7 +50,7 @@ def test_seed_then_insert(spark, tmp_path):
     assert [(r.total_orders, r.total_revenue, r.avg_order_value) for r in daily] == \
         [(6, Decimal("1939.49"), Decimal("323.248333"))]
     fact = VersionedTable(spark, f"{root}/gold/fact_orders").read()
-    top = marts.customers_by_spend(marts.customer_order_detail(fact)).first()
+    top = marts.customers_by_spend(marts.customer_order_detail(fact, fact.select("customer_id", "customer_name").distinct())).first()
     assert (top.customer_id, top.customer_name, top.total_spent) == (1, "Alice", Decimal("1100.49"))
     assert marts.lookup(fact, "order_id", 6).count() == 1
 

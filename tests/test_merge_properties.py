@@ -48,7 +48,7 @@ def test_random_logs(spark, events, cut):
     legacy = brute_rows([dict(r, last_operation=r["_cdc_op"])
                          for r in brute.upsert_only(rows, "order_id").values()], COLS)
     assert rows_of(replay_upsert_only(bronze, ORDERS), COLS) == legacy
-    merge = SilverMerge(spark, tempfile.mkdtemp(prefix="prop-"), ORDERS, broadcast_keys_below=10)
+    merge = SilverMerge(spark, tempfile.mkdtemp(prefix="prop-"), ORDERS)
     merge.run(bronze, upto=T0 + dt.timedelta(hours=3 * cut))
     merge.run(bronze)
     result = merge.silver()

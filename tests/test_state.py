@@ -64,7 +64,7 @@ def test_apply_merge_equals_rebuild_for_any_split(spark, cuts):
     timed = [(seq, *rest) for (_, seq, *rest) in cases]
     timed = [(i + 1, seq, oid, op, ts, amt) for i, (seq, oid, op, ts, amt) in enumerate(timed)]
     bronze = bronze_of(spark, timed)
-    merge = SilverMerge(spark, tempfile.mkdtemp(prefix="merge-"), ORDERS, broadcast_keys_below=100)
+    merge = SilverMerge(spark, tempfile.mkdtemp(prefix="merge-"), ORDERS)
     for lo, hi in zip(bounds, bounds[1:]):
         if hi > lo:
             merge.run(bronze, upto=T0 + dt.timedelta(hours=hi))

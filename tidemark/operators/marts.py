@@ -56,14 +56,17 @@ def agg_daily_revenue(orders: DataFrame) -> DataFrame:
                   .agg(*_money_aggs(F.col("amount"), "total_orders", "total_revenue")))
 
 
-def customer_order_detail(fact: DataFrame) -> DataFrame:
+def customer_order_detail(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per (customer id, name): order count, total and average spend, last order day.
 
-    Null ids and null names form their own groups.
+    Reads Silver, or the fact table and the names in it.  Customers are unique, so orders are added up by id before the
+    names join; a customer with very many orders costs one row per task.  Null ids
+    form their own group, and unknown customers have a null name.
     """
-    return (fact.groupBy("customer_id", "customer_name")
-                .agg(*_money_aggs(F.col("amount"), "total_orders", "total_spent"),
-                     F.max("order_date").alias("last_order_date"))
+    totals = orders.groupBy("customer_id").agg(
+        *_money_aggs(F.col("amount"), "total_orders", "total_spent"),
+        to_day(F.max("order_date")).alias("last_order_date"))
+    return (totals.join(customers.select("customer_id", "customer_name"), "customer_id", "left")
                 .select("customer_id", "customer_name", "total_orders", "total_spent",
                         "avg_order_value", "last_order_date"))
 

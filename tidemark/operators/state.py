@@ -75,29 +75,19 @@ def to_state(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     return bronze.select(*state_columns(spec))
 
 
-def merge_apply(state: DataFrame | None, changes: DataFrame, spec: TableSpec,
-                broadcast_keys_below: int | None = None, key_count: int | None = None) -> DataFrame:
+def merge_apply(state: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Merge a batch of Bronze changes into the apply-mode state.
 
     The state keeps one winner per key *including* deletes and null
     operations, so a late change can never revive a deleted key and a delete
     in a later batch removes the key.  Only keys present in ``changes`` are
     re-ranked; every other state row passes through an anti-join untouched.
-
-    ``broadcast_keys_below``: when the batch's distinct keys number fewer than
-    this (counted, so the bound is proven), they are broadcast and the state is
-    never shuffled; otherwise both joins shuffle on the key (and adaptive
-    execution may still broadcast at run time).  ``key_count`` passes a
-    count the caller already made.
+    Adaptive execution broadcasts the keys when they turn out to be few.
     """
     incoming = to_state(changes, spec)
     if state is None:
         return latest_per_key(incoming, [spec.key])
     keys = incoming.select(spec.key).where(F.col(spec.key).isNotNull()).distinct()
-    if broadcast_keys_below is not None:
-        n = keys.count() if key_count is None else key_count
-        if n < broadcast_keys_below:
-            keys = F.broadcast(keys)
     untouched = state.join(keys, spec.key, "left_anti")
     touched = state.join(keys, spec.key, "left_semi")
     reranked = latest_per_key(touched.unionByName(incoming), [spec.key])

@@ -56,7 +56,7 @@ def run_layers(spark: SparkSession, topics: dict, root: str,
     export(spark, {
         "daily_revenue_summary": lambda: marts.daily_revenue_summary(daily.read(), True),
         "customers_by_spend": lambda: marts.customers_by_spend(
-            marts.customer_order_detail(fact.read())),
+            marts.customer_order_detail(fact.read(), fact.read().select("customer_id", "customer_name").distinct())),
     }, f"{root}/reports")
     published = daily.read()
     return published if published is not None else spark.createDataFrame([], marts.DAILY_REVENUE_DDL)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import history, marts
 from tidemark.operators.state import build_silver, replay_upsert_only, winner_order
 from tidemark.plans import inputs
+from tidemark.plans.versions import VersionedTable
 from tidemark.session import prepare, use_utc
 from tidemark.sources.tables import read_csv, read_in_key_ranges, write_csv
 from tidemark.spec import ORDERS
@@ -17,16 +18,17 @@ FACT_LOOKUP_COLUMNS = ["order_id", "customer_id", "customer_name", "amount", "or
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current order with its customer's current name and its UTC order day."""
-    use_utc(spark)
-    return marts.fact_orders(inputs.silver_orders(spark, data_dir),
-                             inputs.silver_customers(spark, data_dir))
+    """Replace the fact table: every current order with its customer's name and its UTC order day."""
+    run = prepare(spark, "fact-orders")
+    return VersionedTable(spark, f"{run}/gold/fact_orders").rebuild(
+        marts.fact_orders(inputs.silver_orders(spark, data_dir), inputs.silver_customers(spark, data_dir)))
 
 
 def agg_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order count, revenue and average order value per UTC order day, from Silver."""
-    use_utc(spark)
-    return marts.agg_daily_revenue(inputs.silver_orders(spark, data_dir))
+    """Replace the daily table: order count, revenue and average order value per UTC order day."""
+    run = prepare(spark, "daily-revenue")
+    return VersionedTable(spark, f"{run}/gold/agg_daily_revenue").rebuild(
+        marts.agg_daily_revenue(inputs.silver_orders(spark, data_dir)))
 
 
 def agg_daily_revenue_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def daily_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer id and name: orders, total and average spend, last order day."""
-    return marts.customer_order_detail(fact_orders(spark, data_dir))
+    use_utc(spark)
+    return marts.customer_order_detail(inputs.silver_orders(spark, data_dir),
+                                       inputs.silver_customers(spark, data_dir))
 
 
 def daily_revenue_summary(spark: SparkSession, data_dir: str, ascending: bool = True) -> DataFrame:
@@ -79,26 +83,19 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     }, f"{run}/reports")
 
 
-# Reports up to this many rows are written as one CSV file by one task.
-SINGLE_FILE_ROWS = 5_000_000
-
-
-def export(spark: SparkSession, reports: dict, folder: str,
-           single_file_rows: int = SINGLE_FILE_ROWS) -> DataFrame:
+def export(spark: SparkSession, reports: dict, folder: str) -> DataFrame:
     """Export each report to ``folder/<name>``; a failure does not stop the others.
 
-    A report of at most ``single_file_rows`` rows (counted first) becomes one
-    CSV file with a header and its rows in order: the sort runs distributed
-    and only the final write is one task.  A larger report is written as
-    ordered part files in parallel, each with a header, whose names follow
-    the order.  ``rows`` counts the data rows read back from what was written.
+    A report is a folder of CSV parts, each with a header, whose names follow
+    the order of the rows; a small report has one part.  ``rows`` counts the data
+    rows read back from what was written.
     """
     results = []
     for name, build in reports.items():
         try:
             df = build()
             path = f"{folder}/{name}"
-            write_csv(df, path, single_file=df.count() <= single_file_rows)
+            write_csv(df, path)
             rows = read_csv(spark, path, df.schema).count()
             results.append((name, rows, "ok"))
         except Exception:  # a failed report is reported, never fatal

@@ -22,9 +22,6 @@ from tidemark.operators.state import (
 from tidemark.plans.versions import VersionedTable
 from tidemark.spec import LOADED_COL, TableSpec
 
-# Batches with fewer distinct keys than this are broadcast to the merge joins.
-BROADCAST_KEYS_BELOW = 1_000_000
-
 
 @dataclass
 class RunResult:
@@ -36,12 +33,10 @@ class RunResult:
 class SilverMerge:
     """Apply-mode incremental merge of one table's Bronze log into its Silver state."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec,
-                 broadcast_keys_below: int = BROADCAST_KEYS_BELOW):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.state = VersionedTable(spark, f"{root}/state")
-        self.broadcast_keys_below = broadcast_keys_below
 
     def mark(self) -> int | None:
         """Greatest load time in the published state, delete markers included, in
@@ -85,7 +80,7 @@ class SilverMerge:
             return RunResult(None, 0, False)
         if current is not None:
             current = sync_columns(current, incoming)
-        merged = merge_apply(current, incoming, spec, self.broadcast_keys_below, key_count=n)
+        merged = merge_apply(current, incoming, spec)
         version = self.state.write(merged)
         if publish:
             marks = [m for m in (previous, newest) if m is not None]

@@ -13,27 +13,25 @@ from tidemark.plans import inputs
 from tidemark.plans.merge import SilverMerge, load_times
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import materialize, prepare, use_utc
-from tidemark.sources.storage import count_files
 from tidemark.sources.topics import read_message_stream
 from tidemark.spec import CUSTOMERS, LOADED_COL, ORDERS, TableSpec
 from tidemark.streaming.ingest import ingest_available, read_bronze
 from tidemark.streaming.upsert import silver_of, upsert_stream
 
-# How many of the most recent loads the scheduled replay merges one run at a
-# time; the first run finds an empty target and reads everything before them.
-INCREMENTAL_RUNS = 8
+# Files that one micro-batch of the streaming merge reads at most.
+FILES_PER_BATCH = 100
 
 
 def orders_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders from the whole Bronze log: winner per order, deletes removed."""
-    use_utc(spark)
-    return inputs.silver_orders(spark, data_dir)
+    """Replace Silver orders from the whole Bronze log: winner per order, deletes removed."""
+    run = prepare(spark, "orders-build")
+    return VersionedTable(spark, f"{run}/silver/orders").rebuild(inputs.silver_orders(spark, data_dir))
 
 
 def customers_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customers from the whole Bronze log: winner per customer, deletes removed."""
-    use_utc(spark)
-    return inputs.silver_customers(spark, data_dir)
+    """Replace Silver customers from the whole Bronze log: winner per customer, deletes removed."""
+    run = prepare(spark, "customers-build")
+    return VersionedTable(spark, f"{run}/silver/customers").rebuild(inputs.silver_customers(spark, data_dir))
 
 
 def materialized_bronze(spark: SparkSession, data_dir: str, spec: TableSpec, run_dir: str) -> DataFrame:
@@ -50,23 +48,18 @@ def materialized_bronze(spark: SparkSession, data_dir: str, spec: TableSpec, run
     return read_bronze(spark, path, spec)
 
 
-def scheduled_merge(spark: SparkSession, data_dir: str, spec: TableSpec, run_dir: str,
-                    incremental_runs: int = INCREMENTAL_RUNS) -> SilverMerge:
+def scheduled_merge(spark: SparkSession, data_dir: str, spec: TableSpec, run_dir: str) -> SilverMerge:
     """Replay the merge schedule over the replayed Bronze log.
 
-    The first run meets an empty target and merges everything loaded before
-    the last ``incremental_runs`` loads; each of those loads is then merged by
-    a run of its own, in time order.  By the merge law the final state is the
-    same for any such split.
+    Each calendar month of loads, from the first to the last, is merged by a run
+    of its own, in time order.  By the merge law the final state is the same for
+    any such split.
     """
     bronze = materialized_bronze(spark, data_dir, spec, run_dir)
     loads = load_times(bronze)
     merge = SilverMerge(spark, f"{run_dir}/silver/{spec.name}", spec)
-    split = max(0, len(loads) - incremental_runs)
-    if split > 0:
-        merge.run(bronze, upto=loads[split - 1])
-    for load in loads[split:]:
-        merge.run(bronze, upto=load)
+    for last in {(load.year, load.month): load for load in loads}.values():
+        merge.run(bronze, upto=last)
     return merge
 
 
@@ -153,20 +146,18 @@ def stale_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                           ["customer_id", "amount", "order_date", "last_operation"])
 
 
-def streaming_silver_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders kept current from the Bronze log read as a stream.
 
     The topic is ingested into Bronze, then Bronze is read as a stream in
-    about ``batches`` micro-batches (a share of its files each) and every
-    micro-batch is merged by key.
+    micro-batches of at most ``FILES_PER_BATCH`` files, each merged by key.
     """
     run = prepare(spark, "stream-upsert")
     bronze_path = f"{run}/bronze/orders"
     stream = read_message_stream(spark, inputs.table_path(data_dir, "order_messages"))
     ingest_available(spark, stream, ORDERS, bronze_path, f"{run}/checkpoints/bronze_orders")
-    files = sum(count_files(spark, bronze_path).values())
     bronze_stream = (spark.readStream.schema(ORDERS.bronze_ddl)
-                          .option("maxFilesPerTrigger", str(max(1, -(-files // batches))))
+                          .option("maxFilesPerTrigger", str(FILES_PER_BATCH))
                           .parquet(bronze_path))
     table = upsert_stream(spark, bronze_stream, ORDERS, f"{run}/silver/orders",
                           f"{run}/checkpoints/silver_orders")

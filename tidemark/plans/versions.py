@@ -76,3 +76,8 @@ class VersionedTable:
         v = self.write(df, partition_by)
         self.publish(v)
         return v
+
+    def rebuild(self, df: DataFrame) -> DataFrame:
+        """Replace the table in full and return it read back."""
+        self.replace(df)
+        return self.read()

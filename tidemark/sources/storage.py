@@ -76,21 +76,3 @@ def count_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> d
         sub = rel.rsplit("/", 1)[0] if "/" in rel else ""
         out[sub] = out.get(sub, 0) + 1
     return out
-
-
-def count_files_up_to(spark: SparkSession, path: str, limit: int, suffix: str = ".parquet") -> int:
-    """Data files under ``path`` (a file or folder), counting no further than ``limit``.
-
-    Stops listing as soon as the limit is reached, so asking whether a large
-    archive has "at least n files" costs n entries, not a full listing.
-    """
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return 0
-    it = fs.listFiles(p, True)
-    n = 0
-    while n < limit and it.hasNext():
-        name = str(it.next().getPath().getName())
-        if name.endswith(suffix) and not name.startswith(("_", ".")):
-            n += 1
-    return n

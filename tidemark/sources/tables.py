@@ -102,17 +102,14 @@ def seed_if_empty(spark: SparkSession, target: str, rows: DataFrame) -> bool:
     return True
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write a report as CSV with a header, replacing an earlier export.
 
     Fields holding a comma, quote or line break are quoted with inner quotes
     doubled; null is an empty field.  Row order is kept: an ordered DataFrame
     is written as range partitions whose file names follow the order.
-    ``single_file`` merges everything into one file through one task, which
-    suits small reports only.
     """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("quote", '"')
+    (df.write.mode("overwrite").option("header", True).option("quote", '"')
         .option("escape", '"').option("encoding", "UTF-8")
         # Values are written as they are: no trimming of leading or trailing blanks.
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

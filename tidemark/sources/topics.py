@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.storage import count_files_up_to
+FILES_PER_BATCH = 1_000
 
 MESSAGE_SCHEMA = (
     "kafka_topic string, kafka_partition int, kafka_offset bigint, "
@@ -67,29 +67,21 @@ def read_message_files(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 
 def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
-                        max_files_per_trigger: int | None = None,
+                        max_files_per_trigger: int = FILES_PER_BATCH,
                         ignore_missing: bool = False) -> DataFrame:
     """A topic archive as a stream, from its earliest file.
 
     ``path`` is a folder, or one file (read through a file-name filter on its
     folder).  ``ignore_missing`` skips files deleted between listing and
     reading, the file-source counterpart of Kafka's ``failOnDataLoss=false``.
-
-    An archive of fewer files than the cluster has cores is read by only a
-    few tasks, and decoding JSON is the costly step, so its records are
-    spread round-robin over all cores first.  A large archive (many files)
-    is already read in parallel and is not shuffled.
+    A micro-batch reads at most ``max_files_per_trigger`` files, so a failure
+    costs one batch and not the whole archive.
     """
     folder, pattern = _split(path)
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if ignore_missing:
         reader = reader.option("ignoreMissingFiles", "true")
-    stream = reader.load(folder)
-    cores = spark.sparkContext.defaultParallelism
-    if count_files_up_to(spark, path, cores, suffix="." + fmt) < cores:
-        stream = stream.repartition(cores)
-    return stream
+    return reader.load(folder)

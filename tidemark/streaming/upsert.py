@@ -17,12 +17,12 @@ from tidemark.spec import TableSpec
 
 
 def upsert_stream(spark: SparkSession, bronze_stream: DataFrame, spec: TableSpec,
-                  state_root: str, checkpoint: str, broadcast_keys_below: int = 1_000_000) -> VersionedTable:
+                  state_root: str, checkpoint: str) -> VersionedTable:
     """Merge every available micro-batch of Bronze into the state, then stop."""
     table = VersionedTable(spark, state_root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_apply(table.read(), batch, spec, broadcast_keys_below)
+        merged = merge_apply(table.read(), batch, spec)
         table.replace(merged)
 
     query = (bronze_stream.writeStream.foreachBatch(merge_batch)
