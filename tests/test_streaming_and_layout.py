@@ -63,6 +63,21 @@ def test_rewrites_keep_rows(spark, tmp_path, tiny):
     assert Counter(map(tuple, back.select(*silver.columns).collect())) == Counter(map(tuple, silver.collect()))
 
 
+def test_compaction_makes_the_fewest_files(spark, tmp_path):
+    """A large, a null and a tiny partition value, with every shuffle partition written by a task of its own."""
+    rows = spark.range(2_050).selectExpr("id", "CASE WHEN id < 2000 THEN 'big' WHEN id < 2040 THEN NULL ELSE 'tiny' END AS day")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        compact(rows, str(tmp_path / "out"), 100, ["day"])
+    finally:
+        spark.conf.unset(setting)
+    files = count_files(spark, str(tmp_path / "out"))
+    assert files == {"day=big": 20, "day=__HIVE_DEFAULT_PARTITION__": 1, "day=tiny": 1}
+    back = spark.read.parquet(str(tmp_path / "out")).select("id", "day")
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, rows.collect()))
+
+
 def test_sync_columns(spark):
     target = spark.createDataFrame([(1, "a", 5)], "id bigint, old string, n int")
     incoming = spark.createDataFrame([(2, 7, "x")], "id bigint, n bigint, extra string")

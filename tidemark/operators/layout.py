@@ -8,7 +8,7 @@ the write has succeeded (see :class:`tidemark.plans.versions.VersionedTable`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,23 +58,27 @@ def compact(table: DataFrame, out: str, rows_per_file: int,
             partition_by: list[str] | None = None) -> None:
     """Rewrite many small files as few, at most ``rows_per_file`` rows each.
 
-    Rows are shuffled by the partition columns plus a salt that spreads each
-    partition value over ``ceil(rows / rows_per_file)`` tasks, so every output
-    folder gets the fewest files the limit allows and a very large partition is
-    written by several tasks instead of one.  ``maxRecordsPerFile`` enforces
-    the limit within a task.
+    Every row gets its exact position within its partition value, and positions
+    are cut into files of ``rows_per_file``, so each output folder gets the
+    fewest files the limit allows.  Positions are counted in groups of about one
+    file, told by a hash of the row, from where the groups before end; a very
+    large partition value is thus numbered and written by many tasks.
+    ``maxRecordsPerFile`` enforces the limit within a task.
     """
     parts = partition_by or []
     if parts:
         # The partition values are joined through their hash, which is never
-        # null, so the null partition is sized and salted like any other.
-        keyed = table.withColumn("__part", F.xxhash64(*[F.col(c) for c in parts]))
-        sizes = keyed.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
-        buckets = F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_file)))
-        laid = (keyed.join(sizes.select("__part", buckets.alias("__buckets")), "__part", "inner")
-                     .withColumn("__salt", F.pmod(F.xxhash64(*table.columns), F.col("__buckets")))
-                     .repartition(*[F.col(c) for c in parts], F.col("__salt"))
-                     .drop("__part", "__buckets", "__salt"))
+        # null, so the null partition is sized and numbered like any other.
+        keyed = table.withColumns({"__part": F.xxhash64(*parts), "__row": F.xxhash64(*table.columns)})
+        sizes = keyed.groupBy("__part").agg(F.ceil(F.count("*") / rows_per_file).alias("__groups"))
+        grouped = keyed.join(sizes, "__part").withColumn("__group", F.pmod("__row", "__groups")).drop("__groups")
+        before = Window.partitionBy("__part").orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
+        starts = (grouped.groupBy("__part", "__group").agg(F.count("*").alias("__rows"))
+                  .select("__part", "__group", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start")))
+        inside = F.row_number().over(Window.partitionBy("__part", "__group").orderBy("__row")) - 1
+        laid = (grouped.withColumn("__inside", inside).join(starts, ["__part", "__group"])
+                .withColumn("__file", F.floor((F.col("__start") + F.col("__inside")) / rows_per_file))
+                .repartition("__part", "__file"))
     else:
         total = table.count()
         laid = table.repartition(max(1, -(-total // rows_per_file)))
