@@ -72,7 +72,8 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
     spark, split = docs.sparkSession, splitter(tokenizer)
     docs = docs.drop(into)
     table = materialize(spark, encoded_words(docs.select(text_col), tokenizer), new_run_dir(spark, "encoded-words"))
-    known = spark.sparkContext.broadcast(frequent_words(table, ["ids"], frequent)[0])
+    lookup, rare = frequent_words(table, ["ids"], frequent)
+    known = spark.sparkContext.broadcast(lookup)
     row = F.xxhash64(*(F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind))
 
     def find_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +86,9 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
                     [pa.array(rows[lo + words.text[rest]]), pa.array(signed(hashes[rest]))], names=["row", "key"])
 
     rest = (docs.select(row.alias("row"), F.col(text_col).alias("text")).mapInArrow(find_rest, "row long, key long")
-            .distinct().join(table, "key").groupBy("row").agg(F.collect_list(F.struct("key", "ids")).alias("rest")))
-    wide = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), row.alias("row"))
+            .distinct().join(rare, "key").groupBy("row").agg(F.collect_list(F.struct("key", "ids")).alias("rest")))
+    # The text travels once, among the columns of its row.
+    wide, at = docs.select(F.struct("*").alias("doc"), row.alias("row")), docs.columns.index(text_col)
     kind = StructType([StructField("doc", docs.schema), StructField("ids", ArrayType(IntegerType()))])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
             own = pa.table({"key": own.field("key"), "ids": own.field("ids")}) if len(own) else None
             own = Lookup(own.take(pa.array(np.unique(own["key"].to_numpy(), return_index=True)[1]))) if own else None
             made = []
-            for _, part in chunks(as_texts(batch["text"])):
+            for _, part in chunks(as_texts(batch["doc"].field(at))):
                 _, words, hashes = split(part)
                 rows, found = known.value.find(hashes)
                 lists = known.value.columns["ids"]

@@ -164,7 +164,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
     docs = docs.withColumn("__train", F.coalesce(training, F.lit(False)))
     table = materialize(spark, word_table(docs.where("__train").select(text_col), split_lower),
                         new_run_dir(spark, "word-counts"))
-    known, _ = frequent_words(table, ["n"])
+    known, rare = frequent_words(table, ["n"])
     n_texts = docs.where("__train").count()
     sums = table.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
     tokens, distinct = (sums["n"] or 0) + n_texts, sums["words"] + (n_texts > 0)
@@ -227,7 +227,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(gain)], names=["__row", "__gain"])
 
     gains = found.select(F.col("__row").alias("row"), "__found.classes").mapInArrow(follow, "__row long, __gain double")
-    rest = (found.select("__row", F.explode("__found.rest").alias("key")).join(table.select("key", "n"), "key")
+    rest = (found.select("__row", F.explode("__found.rest").alias("key")).join(rare.select("key", "n"), "key")
             .groupBy("__row").agg(F.count("*").alias("__more"), F.sum(F.log10(F.col("n") + 1.0)).alias("__logs")))
     base = (F.col("__found.logs") + F.coalesce("__logs", F.lit(0.0)) + float(np.log10(n_texts + 1))
             - F.col("__found.tokens") * float(np.log10(space)))

@@ -32,7 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", freque
     spark, split = docs.sparkSession, splitter(tokenizer)
     table = materialize(spark, encoded_words(docs.select(text_col), tokenizer)
                         .select("key", "n", F.size("ids").alias("pieces")), new_run_dir(spark, "counted-words"))
-    known = spark.sparkContext.broadcast(frequent_words(table, ["pieces"], frequent)[0])
+    lookup, rare = frequent_words(table, ["pieces"], frequent)
+    known = spark.sparkContext.broadcast(lookup)
 
     def add_up(texts: Texts) -> pa.Array:
         _, words, hashes = split(texts)
@@ -49,7 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", freque
     summed = materialize(
         spark, add_column(kept, text_col, StructField("__sums", SUMS), add_up).drop(text_col)
         .withColumn("__row", F.monotonically_increasing_id()), new_run_dir(spark, "token-sums"))
-    rest = (summed.select("__row", F.explode("__sums.rest").alias("key")).join(table, "key")
+    rest = (summed.select("__row", F.explode("__sums.rest").alias("key")).join(rare, "key")
             .groupBy("__row").agg(F.sum("pieces").alias("__more")))
     return (summed.join(rest, "__row", "left")
             .withColumns({"n_bytes": F.col("__sums.bytes"),

@@ -64,8 +64,8 @@ class Lookup:
         return rows, self.keys[rows] == keys
 
 
-def frequent_words(table: DataFrame, columns: list[str], limit: int = FREQUENT_WORDS) -> tuple[Lookup, int]:
-    """The rows of words that occur ``n`` times or more, and that ``n``.
+def frequent_words(table: DataFrame, columns: list[str], limit: int = FREQUENT_WORDS) -> tuple[Lookup, DataFrame]:
+    """The rows of words that occur ``n`` times or more, and the table of all others.
 
     ``n`` is the least power of 2**(1/4) by which no more than ``limit`` words qualify.
     """
@@ -75,4 +75,4 @@ def frequent_words(table: DataFrame, columns: list[str], limit: int = FREQUENT_W
     while least > 0 and words + steps.get(least - 1, 0) <= limit:
         least -= 1
         words += steps.get(least, 0)
-    return Lookup(table.where(step >= least).select("key", *columns).toArrow()), least
+    return Lookup(table.where(step >= least).select("key", *columns).toArrow()), table.where(step < least)
