@@ -1,11 +1,13 @@
 """Gold tables, checks and comparisons against plain Python on the odd tables."""
 
+import datetime as dt
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
 import brute
+from helpers import brute_rows, rows_of
 from tidemark.plans import check_jobs, gold_jobs, silver_jobs
 
 
@@ -43,6 +45,25 @@ def test_fact_and_customer_detail(spark, odd):
     assert got == want
 
 
+def test_past_and_upsert_only_states(spark, odd):
+    cut = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = brute.bronze_orders(f"{odd}/order_messages.parquet")
+    past = brute.silver([r for r in rows if r["_ingested_at"] <= cut], "order_id")
+    columns = ["order_id", "customer_id", "amount", "order_date", "_cdc_ts_ms", "_ingested_at"]
+    assert past and rows_of(silver_jobs.silver_as_of_time(spark, odd), columns) == brute_rows(past.values(), columns)
+
+    def by_day(df):
+        return {r.order_date_day: (r.total_orders, r.total_revenue, r.avg_order_value) for r in df.collect()}
+
+    assert by_day(gold_jobs.daily_revenue_as_of(spark, odd)) == brute.daily_revenue(past)
+    assert by_day(gold_jobs.agg_daily_revenue_legacy(spark, odd)) == \
+        brute.daily_revenue(brute.upsert_only(rows, "order_id"))
+    customers = brute.upsert_only(brute.bronze_customers(f"{odd}/customer_messages.parquet"), "customer_id")
+    columns = ["customer_id", "customer_name", "join_date", "_cdc_ts_ms", "_ingested_at"]
+    assert customers and rows_of(silver_jobs.customers_silver_merge_legacy(spark, odd), columns) == \
+        brute_rows(customers.values(), columns)
+
+
 def test_check_counts(spark, odd):
     orders, customers = silver_pair(odd)
     amounts = [r["amount"] for r in orders.values()]
