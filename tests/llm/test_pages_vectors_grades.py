@@ -21,6 +21,14 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+def test_short_parts_beside_the_longest_are_kept():
+    long = "\n".join(["Long text, with many words, " * 10 + "and an end."] * 10)
+    menu = "<ul><li><a href='/a'>First page</a></li><li><a href='/b'>Second page</a></li></ul>"
+    page = (f"<div><div><h1><a href='/'>Title</a></h1></div>{menu}<div><h2>More pages</h2>{menu}</div><div><p>Short lead.</p><div>"
+            + "".join(f"<p>{x}</p>" for x in long.split("\n")) + "</div><div><h2>Note</h2><p>Brief.</p></div></div></div>")
+    assert main_text.main_text(page) == f"Title\nShort lead.\n{long}\nNote\nBrief."
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, PAGE, 1), (1, PAGE, 1), (2, None, 2)], "page_id long, html string, main_text int")
     found = main_text.with_main_text(pages).orderBy("page_id").collect()

@@ -2,10 +2,11 @@
 
 Paragraphs earn points for length and commas and pass them to their ancestors,
 less with each level.  A container's points are discounted by the share of its
-text that lies in links.  The best container is kept, or the article element
-around it, together with siblings that score well.  Menus, headers, footers,
-sidebars, notices, adverts, forms, comments and code never count; they are told
-by element or by the words in their class and id.
+text that lies in links.  The best container is kept whole, or the article element
+around it.  Text elsewhere is kept too, however short, unless it consists mostly
+of links, as menus do.  Menus, headers, footers, sidebars, notices, adverts, forms,
+comments and code never count; they are told by element or by the words in their
+class and id.
 
 Pages are taken whole and may be malformed: unclosed elements end with their
 parent, stray end tags are skipped, comments and scripts may hold tags.  Null,
@@ -45,13 +46,15 @@ ASIDE_NAMES = set("""ad ads advert advertisement advertising adverts banner brea
     signup social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
 HEADERS = {"header", "topbar"}
 WHOLE = {"article", "main"}
+# Headings of parts, which belong to the element around them; ``h1`` is the title of the page.
+PART_HEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 # What an opening tag closes implicitly, up to the nearest of the elements that hold it.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 POINTS_PER_CHARS = 100
 MOST_LENGTH_POINTS = 3
-SIBLING_SHARE = 0.2
+MENU_LINK_SHARE = 0.5
 
 
 @dataclass
@@ -72,8 +75,11 @@ class Element:
             yield node
             node = node.parent
 
+    def link_share(self) -> float:
+        return self.link_chars / self.chars if self.chars else 0.0
+
     def score(self) -> float:
-        return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
+        return self.points * (1 - self.link_share())
 
 
 def is_aside(tag: str, attributes: str, parent: Element) -> bool:
@@ -91,7 +97,7 @@ def is_aside(tag: str, attributes: str, parent: Element) -> bool:
 def main_text(page: str) -> str:
     """The main text of one page, a line for each block."""
     root = node = Element("", None, False)
-    elements, texts = [root], []
+    elements, texts, link_shares = [root], [], []
     pieces: list[str] = []
     links, link_chars, at = 0, 0, 0
 
@@ -107,6 +113,7 @@ def main_text(page: str) -> str:
                 x.link_chars += min(link_chars, len(text))
             node.blocks.append(len(texts))
             texts.append(text)
+            link_shares.append(min(link_chars / len(text), 1.0))
         link_chars = 0
 
     def read(raw: str) -> None:
@@ -157,9 +164,15 @@ def main_text(page: str) -> str:
     best = max((x for x in elements if x.tag != "p" or x.parent is root), key=Element.score)
     whole = [x for x in best.ancestors() if x.tag in WHOLE]
     best = whole[-1] if whole else best
-    kept = {id(best)} | {id(x) for x in elements if x.parent is best.parent and x.parent is not None
-                         and not x.aside and x.score() >= SIBLING_SHARE * best.score()}
-    lines = [i for x in elements if x.blocks and any(id(y) in kept for y in x.ancestors()) for i in x.blocks]
+
+    def is_menu(x: Element, block: int) -> bool:
+        share = x.parent.link_share() if x.tag in PART_HEADINGS else link_shares[block]
+        return x.tag != "h1" and share > MENU_LINK_SHARE
+
+    lines = []
+    for x in elements:
+        inside = bool(x.blocks) and any(y is best for y in x.ancestors())
+        lines += [i for i in x.blocks if inside or not is_menu(x, i)]
     return "\n".join(texts[i] for i in sorted(lines))
 
 
