@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, jaccard_join, markov_scores, mixing, quality_rules, repeated_passages, token_counts
+from tidemark.llm.vocabulary import frequent_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, ids string, kept string, stats int"
@@ -131,6 +132,20 @@ def test_scores_beat_single_words_on_held_out_texts(spark, docs):
     assert len(odd) == docs.count() and all(r.score < 0 for r in odd)
 
 
+def test_rare_words_of_one_ending_have_states_of_their_own(spark, monkeypatch):
+    """Made-up words: two tongues with the same endings, both rarer than 9,000 others."""
+    monkeypatch.setattr(markov_scores, "frequent_words", lambda table, names: frequent_words(table, names, 100))
+    def text(i, tongues):
+        return " ".join(f"{tongues[k % 2]}{(i * 7 + k * k) % 40}same" for k in range(40))
+
+    texts = [(i, text(i, ["aa", "bb"][i % 2])) for i in range(60)] + [(-1, text(1, "aa")), (-2, text(1, "ab"))]
+    others = [(i, " ".join(f"w{k}" for k in range(9_000))) for i in range(100, 160)]
+    table = spark.createDataFrame(texts + others, "doc_id long, text string")
+    scored = markov_scores.score_texts(table, F.col("doc_id") >= 0).where("doc_id < 0").select("doc_id", "scored.*")
+    gain = {r.doc_id: r.score - r.base_score for r in scored.collect()}
+    assert gain[-1] > gain[-2] + 1
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.near_copies(none).count() == 0
