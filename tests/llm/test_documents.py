@@ -4,6 +4,7 @@ import collections
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,29 @@ def test_rare_words_of_one_ending_have_states_of_their_own(spark, monkeypatch):
     assert gain[-1] > gain[-2] + 1
 
 
+def test_expected_counts_run_over_whole_texts():
+    rng = np.random.default_rng(4)
+    sizes = np.array([300, 150, 1])
+    model = markov_scores.start_model(markov_scores.Vocabulary(np.ones(5), np.zeros(5, int), np.ones(4096), 3, 500))
+    seen = rng.random((markov_scores.STATES, sizes.sum())) + 0.1
+    active, place = markov_scores.by_step(sizes)
+    in_steps = np.empty_like(seen)
+    in_steps[:, place] = seen
+    _, moves, starts = markov_scores.expected_counts(model, in_steps, active)
+    wanted_moves, wanted_starts = 0, 0
+    for text in np.split(seen, np.cumsum(sizes)[:-1], axis=1):
+        ahead, behind = [model.first * text[:, 0]], [np.ones(len(text))]
+        for x in text.T[1:]:
+            ahead.append(ahead[-1] @ model.moves * x)
+        for x in text.T[:0:-1]:
+            behind.insert(0, model.moves @ (x * behind[0]))
+        whole = ahead[-1].sum()
+        wanted_starts += ahead[0] * behind[0] / whole
+        for a, x, b in zip(ahead, text.T[1:], behind[1:]):
+            wanted_moves += a[:, None] * model.moves * (x * b) / whole
+    assert np.allclose(moves, wanted_moves) and np.allclose(starts, wanted_starts)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.near_copies(none).count() == 0
