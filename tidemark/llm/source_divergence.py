@@ -28,13 +28,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.transducer import Transducer, build
+from tidemark.llm.transducer import build
 from tidemark.llm.vocabulary import frequent_words
 from tidemark.llm.words import LOWER, RangeHash, STEP, as_texts, chunks, find_words, mix
 from tidemark.session import materialize, new_run_dir
 
 IN_DOCUMENTS = 3
 UNIT = 1_000_000_000
+# The transducer has terms that one in so many documents has, and no more than TRANSDUCER_TERMS.
+COMMON = 10_000
 TRANSDUCER_TERMS = 1 << 18
 TRANSDUCER_BYTES = 64
 BLOCK_CELLS = 1 << 20
@@ -54,26 +56,49 @@ def codes(*columns: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
     return code, [column.take(pa.array(first)) for column in columns]
 
 
-def pieces(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[str]:
+class Tally:
+    """Counts added up by key over the chunks of a batch, with a row of values for each key."""
+
+    def __init__(self):
+        self.keys, self.counts, self.values = [], [], []
+
+    def add(self, keys: np.ndarray, count: np.ndarray, *values: pa.Array) -> None:
+        self.keys.append(keys)
+        self.counts.append(count)
+        self.values.append(pa.record_batch(list(values), names=[str(k) for k in range(len(values))]))
+
+    def total(self) -> tuple[np.ndarray, list[pa.Array]]:
+        """The sum for each key, and its values."""
+        _, first, key = np.unique(np.concatenate(self.keys), return_index=True, return_inverse=True)
+        values = pa.Table.from_batches(self.values).take(pa.array(first))
+        return (np.bincount(key, np.concatenate(self.counts), len(first)).astype(np.int64),
+                [pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in values.columns])
+
+
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Hashes of words together with the group that each belongs to."""
+    return mix(RangeHash(data)(start, end) + group.astype(np.uint64) * STEP)
+
+
+def spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     raw = data.tobytes()
-    return [raw[a:b].decode("utf-8", "replace") for a, b in zip(start.tolist(), end.tolist())]
+    return pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
 
 
 def count_in_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents of each batch have each term, by language."""
     for batch in batches:
-        lang, (names,) = codes(batch["lang"])
+        if not batch.num_rows:
+            continue
+        (lang, (names,)), tally = codes(batch["lang"]), Tally()
         for lo, texts in chunks(as_texts(batch["text"])):
-            lower = LOWER[texts.data]
-            words = find_words(texts, LETTERS)
-            hashes = RangeHash(lower)(words.start, words.end)
-            _, once = np.unique(mix(hashes + words.text.astype(np.uint64) * STEP), return_index=True)
-            group = lang[lo + words.text[once]]
-            _, at, n = np.unique(mix(hashes[once] + group.astype(np.uint64) * STEP), return_index=True, return_counts=True)
-            once = once[at]
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(group[at])), pa.array(pieces(lower, words.start[once], words.end[once]), pa.string()),
-                 pa.array(n)], names=["lang", "term", "n"])
+            lower, words = LOWER[texts.data], find_words(texts, LETTERS)
+            once = np.unique(word_hashes(lower, words.start, words.end, words.text), return_index=True)[1]
+            start, end, group = words.start[once], words.end[once], lang[lo + words.text[once]]
+            keys, at, n = np.unique(word_hashes(lower, start, end, group), return_index=True, return_counts=True)
+            tally.add(keys, n, pa.array(group[at]), spelled(lower, start[at], end[at]))
+        n, (group, term) = tally.total()
+        yield pa.RecordBatch.from_arrays([names.take(group), term.cast(pa.string()), pa.array(n)], names=["lang", "term", "n"])
 
 
 def kept_terms(docs: DataFrame) -> DataFrame:
@@ -89,50 +114,48 @@ def kept_terms(docs: DataFrame) -> DataFrame:
 def count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """(lang, source, key, n): how often each source has each term, from a pass over all texts."""
     spark = docs.sparkSession
-    short = F.octet_length("term") <= TRANSDUCER_BYTES
-    known, rare = frequent_words(terms.where(short), ["lang", "term"], TRANSDUCER_TERMS)
-    langs = known.columns["lang"].dictionary_encode()
+    common = (F.octet_length("term") <= TRANSDUCER_BYTES) & (F.col("n") >= docs.count() / COMMON)
+    known, rare = frequent_words(terms.where(common), ["lang", "term"], TRANSDUCER_TERMS)
+    names = known.columns["lang"].dictionary_encode()
     shared = spark.sparkContext.broadcast(
-        (langs.dictionary, build(known.columns["term"], langs.indices.to_numpy()), known.keys) if len(known.keys) else None)
+        (names.dictionary, build(known.columns["term"], names.indices.to_numpy()) if len(known.keys) else None, known.keys))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, transducer, ordinals = shared.value or (pa.array([], pa.string()), None, np.zeros(0, np.int64))
+        names, transducer, ordinals = shared.value
         for batch in batches:
+            if not batch.num_rows:
+                continue
             group, (lang, source) = codes(batch["lang"], batch["source"])
             vocabulary = pc.index_in(lang, names).fill_null(-1).to_numpy()
+            found, others = Tally(), Tally()
             for lo, texts in chunks(as_texts(batch["text"])):
-                yield count_chunk(lang, source, group[lo:lo + len(texts)], vocabulary, texts, transducer, ordinals)
+                lower, words = LOWER[texts.data], find_words(texts, LETTERS)
+                own = group[lo + words.text]
+                place = (transducer.places(vocabulary[own], lower, words.start, words.end) if transducer
+                         else np.full(len(own), -1))
+                hit = place >= 0
+                keys, n = np.unique(own[hit] * len(ordinals) + place[hit], return_counts=True)
+                found.add(keys, n, pa.array(keys))
+                start, end, own = words.start[~hit], words.end[~hit], own[~hit]
+                keys, at, n = np.unique(word_hashes(lower, start, end, own), return_index=True, return_counts=True)
+                others.add(keys, n, pa.array(own[at]), spelled(lower, start[at], end[at]))
+            n, (keys,) = found.total()
+            more, (own, term) = others.total()
+            at, place = np.divmod(keys.to_numpy(), max(len(ordinals), 1))
+            of = pa.concat_arrays([pa.array(at), own])
+            yield pa.RecordBatch.from_arrays(
+                [lang.take(of), source.take(of), pa.concat_arrays([pa.array(ordinals[place]), pa.nulls(len(own), pa.int64())]),
+                 pa.concat_arrays([pa.nulls(len(at), pa.string()), term.cast(pa.string())]), pa.array(np.concatenate([n, more]))],
+                names=["lang", "source", "key", "term", "n"])
 
     counted = materialize(
         spark, docs.mapInArrow(count, "lang string, source string, key long, term string, n long")
         .groupBy("lang", "source", "key", "term").agg(F.sum("n").alias("n")), new_run_dir(spark, "term-counts"))
-    rest = rare.unionByName(terms.where(~short)).select("lang", "term", "key")
+    # One row for each word, which has one count for each source at most, meets the term.
+    rest = rare.unionByName(terms.where(~common)).select("lang", "term", "key")
+    words = counted.where("key is null").groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("own"))
     return counted.where("key is not null").drop("term").unionByName(
-        counted.where("key is null").drop("key").join(rest, ["lang", "term"]).drop("term"))
-
-
-def count_chunk(lang: pa.Array, source: pa.Array, group: np.ndarray, vocabulary: np.ndarray, texts, transducer: Transducer | None,
-                ordinals: np.ndarray) -> pa.RecordBatch:
-    """Counts of some texts' terms by group: with an ordinal if the transducer knows the term, else with its text."""
-    lower = LOWER[texts.data]
-    words = find_words(texts, LETTERS)
-    own = group[words.text]
-    places = np.full(len(own), -1)
-    if transducer:
-        places = transducer.places(vocabulary[own], lower, words.start, words.end)
-    hit = places >= 0
-    seen, n = np.unique(own[hit] * len(ordinals) + places[hit], return_counts=True)
-    other = np.flatnonzero(~hit)
-    hashes = RangeHash(lower)(words.start[other], words.end[other])
-    _, at, more = np.unique(mix(hashes + own[other].astype(np.uint64) * STEP), return_index=True, return_counts=True)
-    other = other[at]
-    at, place = np.divmod(seen, max(len(ordinals), 1))
-    of = pa.array(np.concatenate([at, own[other]]))
-    nothing = lambda size, kind: pa.nulls(size, kind)
-    return pa.RecordBatch.from_arrays(
-        [lang.take(of), source.take(of), pa.concat_arrays([pa.array(ordinals[place]), nothing(len(other), pa.int64())]),
-         pa.concat_arrays([nothing(len(seen), pa.string()), pa.array(pieces(lower, words.start[other], words.end[other]), pa.string())]),
-         pa.array(np.concatenate([n, more]))], names=["lang", "source", "key", "term", "n"])
+        words.join(rest, ["lang", "term"]).select("lang", "key", F.inline("own")))
 
 
 def share(n: str, total: str):
