@@ -98,14 +98,13 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
             own = batch["rest"].flatten()
             own = pa.table({"key": own.field("key"), "ids": own.field("ids")}) if len(own) else None
             own = Lookup(own.take(pa.array(np.unique(own["key"].to_numpy(), return_index=True)[1]))) if own else None
-            made = []
+            made, lists = [], known.value.columns["ids"]
+            after, lists = len(lists), pa.concat_arrays([lists, own.columns["ids"]]) if own else lists
             for _, part in chunks(as_texts(batch["doc"].field(at))):
                 _, words, hashes = split(part)
                 rows, found = known.value.find(hashes)
-                lists = known.value.columns["ids"]
                 if own:
-                    rows = np.where(found, rows, own.find(hashes)[0] + len(lists))
-                    lists = pa.concat_arrays([lists, own.columns["ids"]])
+                    rows = np.where(found, rows, own.find(hashes)[0] + after)
                 ids, size = gather(lists, rows)
                 bounds = np.concatenate([[0], np.cumsum(size)])[words.first]
                 made.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))

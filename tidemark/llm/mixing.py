@@ -21,6 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import keeps_columns
+
 # Targets of the standard mixture: the dominant source is held to a tenth of the text.
 WEIGHTS = {"src0": 0.10, "src1": 0.08, "src2": 0.08}
 
@@ -92,6 +94,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), WEIGHTS)
 
 
+@keeps_columns
 def mix_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixture of ``docs`` with its columns alone; repeated documents are repeated rows."""
-    return mix_sources(docs, WEIGHTS).select(*docs.columns)
+    return mix_sources(docs, WEIGHTS)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.llm.rows import keeps_columns
 from tidemark.llm.words import LOWER, PLAIN, RangeHash, Texts, Words, add_column, find_words, mix, text_counts, windows
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -247,6 +248,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                          "base_failed", "kept", "rule")
 
 
+@keeps_columns
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the learned rules and the fixed limits keep, unchanged."""
-    return judge(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).where("kept").select(*docs.columns)
+    return judge(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).where("kept")

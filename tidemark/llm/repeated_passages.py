@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from tidemark.llm.rows import keeps_columns
 from tidemark.llm.suffix_order import repeated_places
 from tidemark.llm.words import RangeHash, Texts, as_texts, chunks, signed
 from tidemark.session import materialize, new_run_dir
@@ -208,15 +209,16 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", size: int = SIZE) ->
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is removed from every document, and a digest of what is left."""
+    """What is removed from every document, what is left and a digest of it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["begin"])
     return remove_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
 
 
+@keeps_columns
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str, size: int = 240) -> DataFrame:
     """``docs`` without the passages of ``size`` bytes or more, some 40 words, that occur elsewhere.
 
@@ -225,4 +227,4 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str, size: int
     rest = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     return (remove_repeats(docs, size=size)
             .withColumn("text", F.when(F.size("removed") > 0, rest).otherwise(F.col("text")))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+            .withColumn("n_chars", F.length("text").cast("long")))
