@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.pretokens import split_pretokens
 from tidemark.llm.vocabulary import FREQUENT_WORDS, Lookup, Split, frequent_words, word_table
-from tidemark.llm.words import as_texts, chunks, signed
+from tidemark.llm.words import as_texts, bound_batches, chunks, signed
 from tidemark.session import materialize, new_run_dir
 
 
@@ -70,6 +70,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
            frequent: int = FREQUENT_WORDS) -> DataFrame:
     """``docs`` with the token ids of each whole text; a column named ``into`` is replaced."""
     spark, split = docs.sparkSession, splitter(tokenizer)
+    bound_batches(spark)
     docs = docs.drop(into)
     table = materialize(spark, encoded_words(docs.select(text_col), tokenizer), new_run_dir(spark, "encoded-words"))
     lookup, rare = frequent_words(table, ["ids"], frequent)

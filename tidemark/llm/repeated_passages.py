@@ -32,7 +32,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 from tidemark.llm.rows import keeps_columns
 from tidemark.llm.suffix_order import repeated_places
-from tidemark.llm.words import RangeHash, Texts, as_texts, chunks, signed
+from tidemark.llm.words import RangeHash, Texts, as_texts, bound_batches, chunks, signed
 from tidemark.session import materialize, new_run_dir
 
 SIZE = 400
@@ -170,6 +170,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", size: int = SIZE) ->
     that already have these names are replaced.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.drop("kept", "removed")
     row = F.xxhash64(*(F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind))
     texts = docs.select(row.alias("row"), F.col(text_col).alias("text"))

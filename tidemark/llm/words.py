@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 CHUNK_BYTES = 256 << 10
+BATCH_BYTES = 4 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -91,6 +92,11 @@ class Words:
     first: np.ndarray
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of a few megabytes, or of one longer text."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def as_texts(column: pa.Array | pa.ChunkedArray) -> Texts:
     """A string column as bytes and bounds; null counts as the empty text."""
     if isinstance(column, pa.ChunkedArray):
@@ -150,6 +156,7 @@ def add_column(df: DataFrame, text_col: str, field: StructField,
     ``compute`` gets runs of texts and returns one value for each.  A column
     that already has the new name is replaced.
     """
+    bound_batches(df.sparkSession)
     df = df.drop(field.name)
     at = df.columns.index(text_col)
 
