@@ -150,3 +150,17 @@ def rows_equal_to(table: DataFrame, col: str, value: str) -> DataFrame:
 def count_by(table: DataFrame, col: str, name: str) -> DataFrame:
     """Rows per distinct value of ``col`` as written; null is its own group."""
     return table.groupBy(col).agg(F.count(F.lit(1)).alias(name))
+
+
+def order_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order: its amount, number of payments, what is paid and what is open.
+
+    Orders without payments and payments without an order stay; payments that name
+    no order share one row.  Payments are added up before they meet the orders.
+    """
+    paid = payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("paid"))
+    total = F.coalesce("paid", F.lit(0).cast("decimal(20,2)"))
+    return (orders.select("order_id", "customer_id", "amount").join(paid, "order_id", "full")
+            .select("order_id", "customer_id", "amount", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+                    total.alias("paid"), (F.col("amount") - total).cast("decimal(21,2)").alias("balance")))

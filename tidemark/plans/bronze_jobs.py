@@ -20,6 +20,7 @@ from tidemark.session import prepare, use_utc
 from tidemark.sources.tables import add_column
 from tidemark.sources.topics import read_message_stream
 from tidemark.spec import CUSTOMERS, DISCOUNT, ORDERS, TableSpec
+from tidemark.streaming.delays import count_delays
 from tidemark.streaming.ingest import ingest_available, read_bronze
 
 BRONZE_NO_LOAD = ["order_id", "customer_id", "amount", "order_date", "order_date_day",
@@ -90,6 +91,14 @@ def add_discount_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name).select("order_id", "amount", "discount")
 
 
+def capture_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and delays of both change topics by hour of arrival, read as streams."""
+    run = prepare(spark, "capture-delay")
+    topics = [(read_message_stream(spark, inputs.table_path(data_dir, inputs.TOPIC_TABLES[spec.name])), spec)
+              for spec in (ORDERS, CUSTOMERS)]
+    return count_delays(spark, topics, f"{run}/delays", f"{run}/checkpoints/delays", LATE_MS)
+
+
 # --- the Bronze log replayed with scheduled load times -------------------------------
 
 def latest_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +191,8 @@ def bronze_orders_for_days(spark: SparkSession, data_dir: str, first: str = "202
 CAPTURED = ["source_db.orders", "source_db.customers"]
 TOPIC_PREFIX = "cdc"
 SNAPSHOT_MS = 1719964800000
+# Changes should reach Bronze within the time between two scheduled runs.
+LATE_MS = inputs.LOAD_EVERY_HOURS * 3_600_000
 
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import history, marts
+from tidemark.operators import changes, history, marts
+from tidemark.operators.periods import join_as_of
 from tidemark.operators.state import build_silver, replay_upsert_only, winner_order
 from tidemark.plans import inputs
+from tidemark.plans.bronze_jobs import TOPIC_PREFIX
+from tidemark.plans.silver_jobs import customer_history
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import prepare, use_utc
 from tidemark.sources.tables import read_csv, read_in_key_ranges, write_csv
-from tidemark.spec import ORDERS
+from tidemark.spec import ORDERS, PAYMENTS, TableSpec
 
 FACT_LOOKUP_COLUMNS = ["order_id", "customer_id", "customer_name", "amount", "order_date",
                        "last_operation"]
@@ -24,6 +27,29 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         marts.fact_orders(inputs.silver_orders(spark, data_dir), inputs.silver_customers(spark, data_dir)))
 
 
+def fact_orders_historical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the fact table that names each customer as they were called when the order was placed."""
+    run = prepare(spark, "fact-orders-historical")
+    periods = VersionedTable(spark, f"{run}/silver/customer_history").rebuild(customer_history(spark, data_dir))
+    named = join_as_of(inputs.silver_orders(spark, data_dir), periods, "customer_id", "order_date",
+                       {"customer_name": "customer_name", "version": "customer_version"})
+    return VersionedTable(spark, f"{run}/gold/fact_orders_historical").rebuild(named.select(
+        "order_id", "customer_id", "customer_name", "customer_version", "amount", F.to_date("order_date").alias("order_date")))
+
+
+def order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is paid and open per order, from the raw capture envelopes of orders and payments."""
+    run = prepare(spark, "order-payments")
+    flat = changes.unwrap_envelopes(inputs.read(spark, data_dir, "binlog_changes"))
+
+    def current(spec: TableSpec) -> DataFrame:
+        routed = changes.route_changes(flat, [f"source_db.{spec.name}"], TOPIC_PREFIX)
+        return build_silver(changes.routed_to_bronze(routed, spec), spec)
+
+    payments = VersionedTable(spark, f"{run}/silver/payments").rebuild(current(PAYMENTS))
+    return marts.order_payments(current(ORDERS), payments)
+
+
 def agg_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the daily table: order count, revenue and average order value per UTC order day."""
     run = prepare(spark, "daily-revenue")

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from tidemark.operators import history
 from tidemark.operators.layout import recluster
 from tidemark.operators.marts import compare_states
-from tidemark.operators.state import build_silver, high_water_mark, replay_upsert_only
+from tidemark.operators.periods import row_periods
+from tidemark.operators.repair import snapshot_repairs
+from tidemark.operators.state import (
+    build_silver, high_water_mark, latest_per_key, merge_apply, replay_upsert_only, silver_from_state, to_silver, to_state,
+)
 from tidemark.plans import inputs
+from tidemark.plans.bronze_jobs import SNAPSHOT_MS
+from tidemark.plans.clustering import ClusteredTable
 from tidemark.plans.merge import SilverMerge, load_times
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import materialize, prepare, use_utc
@@ -164,6 +170,61 @@ def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_of(table, ORDERS).select(*ORDERS.silver_columns)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a customer's name and join date stayed the same."""
+    use_utc(spark)
+    return row_periods(inputs.replayed_bronze(spark, data_dir, CUSTOMERS), "customer_id", ["customer_name", "join_date"])
+
+
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts, updates and deletes that each scheduled load made in Silver orders."""
+    use_utc(spark)
+    return history.change_feed(inputs.replayed_bronze(spark, data_dir, ORDERS), "order_id",
+                               ["customer_id", "amount", "order_date"], "amount")
+
+
+def resync_silver_from_source(spark: SparkSession, data_dir: str, snapshot_ms: int = SNAPSHOT_MS) -> DataFrame:
+    """Silver orders repaired from a snapshot of the source table.
+
+    The repairs are appended to the Bronze log as change records, and only their
+    keys are ranked again for Silver.
+    """
+    run = prepare(spark, "resync")
+    bronze = materialized_bronze(spark, data_dir, ORDERS, run)
+    winners = materialize(spark, latest_per_key(bronze, [ORDERS.key]), f"{run}/winners")
+    snapshot = inputs.read(spark, data_dir, "source_orders")
+    repairs = materialize(spark, snapshot_repairs(winners, snapshot, ORDERS, snapshot_ms), f"{run}/repairs")
+    repairs.write.mode("append").parquet(f"{run}/bronze/{ORDERS.name}")
+    repaired = silver_from_state(merge_apply(to_state(winners, ORDERS), repairs, ORDERS), ORDERS)
+    return VersionedTable(spark, f"{run}/silver/orders").rebuild(repaired).select(
+        *[c for c in ORDERS.silver_columns if c != LOADED_COL])
+
+
+def recluster_incremental(spark: SparkSession, data_dir: str, cut: str = "2024-06-01 00:00:00") -> DataFrame:
+    """Silver orders clustered by customer and order date in two runs, with the loads after ``cut`` in between."""
+    run = prepare(spark, "recluster-incremental")
+    bronze = materialized_bronze(spark, data_dir, ORDERS, run)
+    merge = SilverMerge(spark, f"{run}/silver/{ORDERS.name}", ORDERS)
+    table = ClusteredTable(spark, f"{run}/silver/orders_clustered", ORDERS.key, ["customer_id", "order_date"])
+    merge.run(bronze, upto=F.lit(cut).cast("timestamp"))
+    cluster_silver(merge, table)
+    merge.run(bronze)
+    cluster_silver(merge, table)
+    return table.read()
+
+
+def cluster_silver(merge: SilverMerge, table: ClusteredTable) -> list[str]:
+    """Cluster the rows that merges changed since the last call; returns the ranges written anew."""
+    state, mark, layout = merge.state.read(), merge.mark(), table.layout()
+    if layout is None:
+        table.build(merge.silver_or_empty(), mark)
+        return list(table.layout()["folders"])
+    if state is None or mark == layout["mark"]:
+        return []
+    changed = state if layout["mark"] is None else state.where(F.col(LOADED_COL) > F.timestamp_micros(F.lit(layout["mark"])))
+    return table.update(changed, to_silver(changed, merge.spec), mark)
+
+
 def recluster_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders rewritten clustered by customer, then order date; rows unchanged.
 

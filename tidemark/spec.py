@@ -152,6 +152,20 @@ CUSTOMERS = TableSpec(
     silver_name="customers_silver",
 )
 
+PAYMENTS = TableSpec(
+    name="payments",
+    topic="cdc.source_db.payments",
+    key="payment_id",
+    fields=(
+        PayloadField("payment_id", "id"),
+        PayloadField("order_id", "id"),
+        PayloadField("method", "text"),
+        PayloadField("amount", "decimal", 10, 2),
+        PayloadField("paid_at", "instant"),
+    ),
+    silver_name="payments_silver",
+)
+
 # The discount column the source orders table gained during the capture window.
 DISCOUNT = PayloadField("discount", "decimal", 5, 2)
 
