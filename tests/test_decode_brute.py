@@ -141,3 +141,22 @@ def test_only_whole_json_objects_and_full_times_are_kept(spark):
     times = ["12:30", "T10:00", "2024", "2024-01-01T00:00:00", "2024-01-01T00:00:00Z", "2024-01-01T02:00:00+02:00"]
     found = spark.createDataFrame([(t,) for t in times], "t string").select(to_instant(F.col("t")))
     assert [r[0] is not None for r in found.collect()] == [False] * 4 + [True] * 2
+
+
+def test_only_whole_objects_are_records(spark):
+    """Made-up texts; all but the first four have something missing, left over or in the place of the object."""
+    texts = ['{"order_id":1}', '  {"order_id":2, "amount":{"a":[1]}}  ', '{"order_id":3,"order_id":3}', '{"order_id":4,"x":"]},{"}',
+             '{"order_id":2},"x":3', '{"order_id":3},"record":{"order_id":4}', '{"order_id":9}]junk', '{"order_id":8}{"order_id":9}',
+             '{"order_id":8},{"order_id":9}', '{"order_id":2', '[{"order_id":2}]', '5', 'null', '', '{"order_id":8},{"__end_of_record":1}] x']
+    topic = messages(spark, texts)
+    assert sorted(r.order_id for r in decode_changes(topic, ORDERS).collect()) == [1, 2, 3, 4]
+    rejects = decode_rejects(topic, ORDERS).collect()
+    assert sorted(r.kafka_offset for r in rejects) == list(range(4, len(texts)))
+    assert {r.reason for r in rejects} == {"not_json"}
+
+
+def test_times_need_a_zone_but_no_seconds(spark):
+    times = {"2024-01-01T10:00:00+05": 5, "2024-01-01T10:00:00+0530": 4, "2024-01-01T10:00Z": 10, "2024-01-01T10:00-02:00": 12,
+             "2024-01-01T10:00:00": None, "2024-01-01": None, "10:00Z": None, "2024-13-01T10:00Z": None}
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select("t", F.hour(to_instant(F.col("t"))).alias("hour")).collect()
+    assert {r.t: r.hour for r in rows} == times

@@ -1,8 +1,10 @@
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from helpers import rows_of
+from helpers import messages, rows_of
 from tidemark.operators.layout import compact, recluster, sync_columns
 from tidemark.plans import inputs
 from tidemark.sources.storage import count_files
@@ -179,3 +181,29 @@ def test_recluster_layout(spark, tmp_path, tiny):
             ranges.append((min(ids), max(ids)))
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_ingest_carries_on_after_input_has_expired(spark, tmp_path):
+    """A file is planned for a batch, which fails; then the file is deleted before any run has read it."""
+    landing, bronze, checkpoint = (str(tmp_path / name) for name in ("landing", "bronze", "checkpoint"))
+
+    def deliver(*ids):
+        messages(spark, [{"order_id": i, "order_date": "2024-01-15T12:00:00Z", "__op": "c", "__ts_ms": i} for i in ids]
+                 ).coalesce(1).write.mode("append").parquet(landing)
+
+    def ingest():
+        stream = read_message_stream(spark, landing, max_files_per_trigger=1, ignore_missing=True)
+        ingest_available(spark, stream, ORDERS, bronze, checkpoint)
+        return sorted(r.order_id for r in read_bronze(spark, bronze, ORDERS).collect())
+
+    deliver(1, 2)
+    assert ingest() == [1, 2]
+    # Made-up damage: the next file cannot be read, so its batch is planned but never done.
+    lost = tmp_path / "landing" / "part-lost.parquet"
+    lost.write_bytes(b"PAR1 not a table PAR1")
+    with pytest.raises(StreamingQueryException):
+        ingest()
+    lost.unlink()
+    deliver(5, 6)
+    assert ingest() == [1, 2, 5, 6]
+    assert ingest() == [1, 2, 5, 6]

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The name of a field that no record has.
+END = "__end_of_record"
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as UTF-8 text, invalid byte sequences replaced by U+FFFD.
@@ -29,13 +32,17 @@ def complete_records(text: Column, schema: str) -> Column:
     """One JSON object as an array of one struct with the field ``record``; else an empty array.
 
     The parser stops at the end of the first value and reads what it can of
-    broken text.  So the text is parsed inside an object that has one more field
-    after it, which is only found when nothing is missing or left over.
+    broken text.  So the text is parsed as the first of two elements of an array:
+    only a single complete object leaves exactly it and the end mark behind it.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    wrapped = F.concat(F.lit('{"record":'), text, F.lit(',"__end":1}'))
-    parsed = F.from_json(wrapped, f"record struct<{schema}>, __end int", strict)
-    return F.filter(F.array(parsed), lambda found: (found["__end"] == 1) & found["record"].isNotNull())
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}, `{END}` int>>", strict)
+    first, last = (lambda found, k=k: F.get(found, F.lit(k)) for k in (0, 1))
+    # The parse is named once, so that it runs once.
+    single = F.transform(F.array(parsed), lambda found: F.when(
+        (F.size(found) == 2) & (last(found)[END] == 1) & first(found).isNotNull(), F.struct(first(found).alias("record"))))
+    return F.filter(single, lambda one: one.isNotNull() & ~text.contains(END))
 
 
 def is_json_object(text: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
-FULL_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+FULL_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+WITHOUT_SECONDS = r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-])"
 
 
 def to_decimal(text: Column, precision: int, scale: int) -> Column:
@@ -19,12 +20,12 @@ def to_decimal(text: Column, precision: int, scale: int) -> Column:
 
 
 def to_instant(text: Column) -> Column:
-    """ISO-8601 text with ``Z`` or a ``±hh:mm`` offset to a UTC instant; null when invalid.
+    """ISO-8601 text with ``Z`` or an offset (``±hh:mm``, ``±hhmm``, ``±hh``) to a UTC instant; null when invalid.
 
     Date, time and zone must all be there: the parser would fill in today's date
-    or the session's zone.
+    or the session's zone.  Seconds may be missing.
     """
-    return F.when(text.rlike(FULL_INSTANT), F.try_to_timestamp(text))
+    return F.when(text.rlike(FULL_INSTANT), F.try_to_timestamp(F.regexp_replace(text, WITHOUT_SECONDS, "$1:00$2")))
 
 
 def to_day(ts: Column) -> Column:

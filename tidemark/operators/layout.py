@@ -37,6 +37,9 @@ def union_widening(older: DataFrame, newer: DataFrame) -> DataFrame:
     return older.unionByName(newer, allowMissingColumns=True)
 
 
+ROWS_PER_FILE = 5_000_000
+
+
 def recluster(table: DataFrame, by: list[str], out: str, files: int | None = None,
               partition_by: list[str] | None = None) -> None:
     """Rewrite ``table`` to ``out`` range-partitioned and sorted by ``by``.
@@ -44,10 +47,11 @@ def recluster(table: DataFrame, by: list[str], out: str, files: int | None = Non
     Each output file then covers a narrow range of the first column, so a
     filter on it prunes most files by their min/max statistics.  Range
     partitioning samples the key distribution, so a hot value gets a range of
-    its own and may span several files rather than one oversized task.
+    its own and may span several files rather than one oversized task.  The number
+    of files follows the size of the table, unless it is given.
     """
-    n = files or table.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid = table.repartitionByRange(int(n), *[F.col(c) for c in by]).sortWithinPartitions(*by)
+    n = files or max(1, -(-table.count() // ROWS_PER_FILE))
+    laid = table.repartitionByRange(n, *[F.col(c) for c in by]).sortWithinPartitions(*by)
     writer = laid.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -21,7 +21,7 @@ from tidemark.sources.tables import add_column
 from tidemark.sources.topics import read_message_stream
 from tidemark.spec import CUSTOMERS, DISCOUNT, ORDERS, TableSpec
 from tidemark.streaming.delays import count_delays
-from tidemark.streaming.ingest import ingest_available, read_bronze
+from tidemark.streaming.ingest import grouped_for_files, ingest_available, read_bronze
 
 BRONZE_NO_LOAD = ["order_id", "customer_id", "amount", "order_date", "order_date_day",
                   "_cdc_op", "_cdc_ts_ms", "_kafka_partition", "_kafka_offset"]
@@ -178,7 +178,7 @@ def bronze_orders_for_days(spark: SparkSession, data_dir: str, first: str = "202
     """
     run = prepare(spark, "bronze-days")
     path = f"{run}/bronze/orders"
-    (inputs.replayed_bronze(spark, data_dir, ORDERS)
+    (grouped_for_files(inputs.replayed_bronze(spark, data_dir, ORDERS), ORDERS)
         .write.partitionBy(*ORDERS.partition_by).parquet(path))
     day = F.col("order_date_day")
     return (read_bronze(spark, path, ORDERS)
@@ -218,7 +218,7 @@ def envelope_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = changes.route_changes(flat, CAPTURED, TOPIC_PREFIX)
     orders = routed.where(F.col("topic") == F.lit(ORDERS.topic))
     path = f"{run}/bronze/orders"
-    (changes.routed_to_bronze(orders, ORDERS)
+    (grouped_for_files(changes.routed_to_bronze(orders, ORDERS), ORDERS)
         .write.mode("append").partitionBy(*ORDERS.partition_by).parquet(path))
     return read_bronze(spark, path, ORDERS)
 

@@ -14,7 +14,7 @@ from tidemark.plans.silver_jobs import customer_history
 from tidemark.plans.versions import VersionedTable
 from tidemark.session import prepare, use_utc
 from tidemark.sources.tables import read_csv, read_in_key_ranges, write_csv
-from tidemark.spec import ORDERS, PAYMENTS, TableSpec
+from tidemark.spec import CUSTOMERS, ORDERS, PAYMENTS, TableSpec
 
 FACT_LOOKUP_COLUMNS = ["order_id", "customer_id", "customer_name", "amount", "order_date",
                        "last_operation"]
@@ -140,11 +140,14 @@ def order_lookup(spark: SparkSession, data_dir: str, order_id: int | None = None
     """The fact row of one order (at most one row; none when absent or deleted).
 
     Without an id, looks up the most recently created order, as after a demo
-    insert.
+    insert.  Only the changes of this order and of its customer are ranked.
     """
     use_utc(spark)
     key = latest_created_order(spark, data_dir) if order_id is None else order_id
-    return marts.lookup(fact_orders(spark, data_dir), "order_id", key).select(*FACT_LOOKUP_COLUMNS)
+    order = build_silver(marts.lookup(inputs.replayed_bronze(spark, data_dir, ORDERS), "order_id", key), ORDERS)
+    owner = F.broadcast(order.select("customer_id"))  # one row at most
+    customer = inputs.replayed_bronze(spark, data_dir, CUSTOMERS).join(owner, "customer_id", "left_semi")
+    return marts.fact_orders(order, build_silver(customer, CUSTOMERS)).select(*FACT_LOOKUP_COLUMNS)
 
 
 def read_source_orders(spark: SparkSession, data_dir: str, num_ranges: int = 8) -> DataFrame:
@@ -154,16 +157,19 @@ def read_source_orders(spark: SparkSession, data_dir: str, num_ranges: int = 8)
 
 
 def reconcile_orders(spark: SparkSession, data_dir: str, tolerance: str = "0.01") -> DataFrame:
-    """Orders whose Gold and source amounts differ by more than ``tolerance``."""
+    """Orders whose Gold and source amounts differ by more than ``tolerance``.
+
+    Gold has the orders and amounts of Silver, which are compared directly.
+    """
     use_utc(spark)
-    return marts.reconcile(fact_orders(spark, data_dir), inputs.read(spark, data_dir, "source_orders"),
+    return marts.reconcile(inputs.silver_orders(spark, data_dir), inputs.read(spark, data_dir, "source_orders"),
                            "order_id", "amount", tolerance)
 
 
 def reconcile_orders_full(spark: SparkSession, data_dir: str, tolerance: str = "0.01") -> DataFrame:
     """Gold against source on both sides: mismatches and orders on one side only."""
     use_utc(spark)
-    return marts.reconcile(fact_orders(spark, data_dir), inputs.read(spark, data_dir, "source_orders"),
+    return marts.reconcile(inputs.silver_orders(spark, data_dir), inputs.read(spark, data_dir, "source_orders"),
                            "order_id", "amount", tolerance, full=True)
 
 

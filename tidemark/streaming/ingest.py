@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import messages_to_bronze
 from tidemark.sources.tables import ensure_table
-from tidemark.spec import OFFSET_COL, PARTITION_COL, TableSpec
+from tidemark.spec import OFFSET_COL, TableSpec
+
+
+POSITIONS_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -27,22 +30,25 @@ class IngestResult:
     rows: int
 
 
+def grouped_for_files(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bronze rows dealt to tasks so that a partitioned write makes few files.
+
+    Rows of one partition value and one block of record positions share a task.  A
+    day with few changes thus gets one file instead of one per input task, while a day
+    that holds most of a load (usually the current one) is split by its many blocks.
+    """
+    if not spec.partition_by:
+        return bronze
+    return bronze.repartition(*spec.partition_by, F.floor(F.col(OFFSET_COL) / POSITIONS_PER_BLOCK))
+
+
 def start_bronze_stream(messages: DataFrame, spec: TableSpec, bronze_path: str,
                         checkpoint: str, trigger_once_available: bool = True):
     """Start the append-only Bronze stream; returns the running query.
 
-    For a partitioned log each micro-batch is range-partitioned by the
-    partition column and then the record position.  Every task receives a
-    similar number of rows: a day holding most of a load (usually the
-    current one) is split over several tasks, while the many days with few
-    changes are grouped, so a batch writes about one file per day instead
-    of one per input task and day.  The range bounds come from a sample of
-    the batch, which costs one extra pass over its input.
+    The records of a partitioned log are grouped by :func:`grouped_for_files` first.
     """
-    bronze = messages_to_bronze(messages, spec)
-    if spec.partition_by:
-        bronze = bronze.repartitionByRange(*[F.col(c) for c in spec.partition_by],
-                                           F.col(PARTITION_COL), F.col(OFFSET_COL))
+    bronze = grouped_for_files(messages_to_bronze(messages, spec), spec)
     writer = (bronze.writeStream.format("parquet").outputMode("append")
                     .option("path", bronze_path).option("checkpointLocation", checkpoint))
     if spec.partition_by:
