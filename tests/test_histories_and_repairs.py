@@ -225,12 +225,12 @@ def test_incremental_clustering(spark, odd, tmp_path):
     same = lambda: rows_of(table.read(), ORDERS.silver_columns) == rows_of(merge.silver_or_empty(), ORDERS.silver_columns)
     merge.run(bronze, upto=F.lit("2024-06-29 21:00:00").cast("timestamp"))
     assert len(silver_jobs.cluster_silver(merge, table)) > 5 and same()
-    before = table.layout()["folders"]
+    before = table.layout()["runs"]
     merge.run(bronze, upto=F.lit("2024-06-30 00:00:00").cast("timestamp"))
     written = silver_jobs.cluster_silver(merge, table)
-    after = table.layout()["folders"]
+    after = table.layout()["runs"]
     assert 0 < len(written) < len(before) and same()
-    assert {k for k in before if before[k] == after.get(k)} == set(before) - set(written)
+    assert {k for k in before if before[k] == after.get(k)} == set(before) - set(map(str, written))
     version = table.versions.current_version()
     assert silver_jobs.cluster_silver(merge, table) == [] and table.versions.current_version() == version
     merge.run(bronze)
@@ -241,3 +241,19 @@ def test_incremental_clustering(spark, odd, tmp_path):
 def test_recluster_incremental(spark, odd):
     found = silver_jobs.recluster_incremental(spark, odd)
     assert rows_of(found, ORDERS.silver_columns) == rows_of(inputs.silver_orders(spark, odd), ORDERS.silver_columns)
+
+
+def test_merges_write_only_parts_with_changed_keys(spark, odd, tmp_path):
+    bronze = silver_jobs.materialized_bronze(spark, odd, ORDERS, str(tmp_path))
+    merge = SilverMerge(spark, str(tmp_path / "merged"), ORDERS, keys_per_part=500)
+    merge.run(bronze.where("order_id >= 0"), upto=F.lit("2024-05-01 00:00:00").cast("timestamp"))
+    before = merge.state.layout()["runs"]
+    late = merge.pending(bronze, upto=F.lit("2024-05-01 12:00:00").cast("timestamp"))
+    changed = {str(r.order_id // 500) for r in late.select("order_id").collect()}
+    result = merge.merge(late, publish=False)
+    assert result.keys_in > 0 and merge.state.layout()["runs"] == before
+    merge.merge(late)
+    after = merge.state.layout()["runs"]
+    assert 0 < len(changed) < len(after) and {n for n in after if after[n] != before.get(n)} == changed
+    merge.run(bronze)
+    assert rows_of(merge.silver_or_empty(), ORDERS.silver_columns) == rows_of(inputs.silver_orders(spark, odd), ORDERS.silver_columns)

@@ -40,7 +40,7 @@ def test_streaming_upsert_equals_rebuild(spark, tmp_path, tiny):
     inputs.replayed_bronze(spark, tiny, ORDERS).repartition(6).write.parquet(bronze)
     stream = spark.readStream.schema(ORDERS.bronze_ddl).option("maxFilesPerTrigger", "2").parquet(bronze)
     table = upsert_stream(spark, stream, ORDERS, str(tmp_path / "silver"), str(tmp_path / "ck"))
-    assert len(table.published()) >= 3
+    assert len(table.versions.published()) >= 3
     assert rows_of(silver_of(table, ORDERS), ORDERS.silver_columns) == \
         rows_of(inputs.silver_orders(spark, tiny), ORDERS.silver_columns)
 
@@ -125,11 +125,11 @@ def test_streaming_upsert_resumes_on_its_checkpoint(spark, tmp_path, tiny):
     first = run()
     assert rows_of(silver_of(first, ORDERS), ORDERS.silver_columns) == \
         rows_of(build_silver_of(log.where(early)), ORDERS.silver_columns)
-    versions = len(first.published())
+    versions = len(first.versions.published())
     assert len(run().published()) == versions          # nothing new: no batch, no version
     log.where(~early).write.mode("append").parquet(bronze)
     table = run()
-    assert len(table.published()) == versions + 1
+    assert len(table.versions.published()) == versions + 1
     assert rows_of(silver_of(table, ORDERS), ORDERS.silver_columns) == \
         rows_of(inputs.silver_orders(spark, tiny), ORDERS.silver_columns)
 

@@ -1,112 +1,59 @@
 """A table kept in clustered files, of which a run rewrites only those that changed.
 
-The first run sorts all rows by the clustering columns and cuts them into ranges, a
-folder each.  A later run gets the keys that changed since, finds the ranges that
-hold their old rows or take their new ones, and writes these ranges anew; all other
-folders stay.  A run ends by publishing the list of folders that make up the table,
-so readers never see half of it, and a run that stops early changes nothing.
+The first run sorts all rows by the clustering columns and cuts them into ranges, the
+parts of the table.  A later run gets the keys that changed since, finds the ranges that
+hold their old rows or take their new ones, and writes these ranges anew; the files of
+all others stay.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.plans.versions import VersionedTable
-from tidemark.sources import storage
+from tidemark.plans.parts import PART, PartedTable
 
-RANGE = "__range"
 ROWS_PER_RANGE = 1_000_000
 
 
 @dataclass
-class ClusteredTable:
+class ClusteredTable(PartedTable):
     """``key`` is unique in the table; ``by`` are the clustering columns, nulls first."""
 
-    spark: SparkSession
-    root: str
     key: str
     by: list[str]
     rows_per_range: int = ROWS_PER_RANGE
 
-    def __post_init__(self):
-        self.versions = VersionedTable(self.spark, self.root)
-
-    def layout(self) -> dict | None:
-        """The published ``folders`` by range, the table's ``schema`` and the ``mark`` of the last run."""
-        note = self.versions.note()
-        return json.loads(note) if note else None
-
-    def read(self) -> DataFrame | None:
-        found = self.layout()
-        return None if found is None else self._ranges(found, list(found["folders"])).drop(RANGE)
-
-    def _ranges(self, layout: dict, ranges: list[str]) -> DataFrame:
-        """Rows of some ranges, with the number of their range."""
-        folders: dict[str, list[str]] = {}
-        for k in ranges:
-            folders.setdefault(layout["folders"][k], []).append(f"{self.root}/{layout['folders'][k]}/{RANGE}={k}")
-        parts = [self.spark.read.schema(f"{layout['schema']}, {RANGE} int").option("basePath", f"{self.root}/{base}")
-                 .parquet(*paths) for base, paths in folders.items()]
-        return (reduce(DataFrame.unionByName, parts) if parts
-                else self.spark.createDataFrame([], f"{layout['schema']}, {RANGE} int"))
-
-    def _place(self) -> Column:
-        return F.struct(*self.by)
-
-    def _write(self, rows: DataFrame) -> tuple[int, str, dict[str, str]]:
-        """Write ranged rows as the next version: its number, folder and ranges."""
-        version, _ = self.versions.next_folder()
-        folder = f"v{version:06d}"
-        rows.write.mode("overwrite").partitionBy(RANGE).parquet(f"{self.root}/{folder}")
-        names = storage.list_names(self.spark, f"{self.root}/{folder}")
-        return version, folder, {n.split("=")[1]: folder for n in names if n.startswith(f"{RANGE}=")}
-
-    def _publish(self, version: int, folders: dict[str, str], schema: str, mark) -> None:
-        self.versions.publish(version, json.dumps({"folders": folders, "schema": schema, "mark": mark}))
-
     def build(self, table: DataFrame, mark=None) -> None:
         """Cluster the whole table."""
         ranges = max(1, -(-table.count() // self.rows_per_range))
-        laid = (table.repartitionByRange(ranges, *self.by).withColumn(RANGE, F.spark_partition_id())
+        laid = (table.repartitionByRange(ranges, *self.by).withColumn(PART, F.spark_partition_id().cast("long"))
                 .sortWithinPartitions(*self.by))
-        version, _, folders = self._write(laid)
-        schema = ", ".join(f"`{n}` {kind}" for n, kind in table.dtypes)
-        self._publish(version, folders, schema, mark)
+        run, written = self.write(laid)
+        self.publish(run, written, None, laid, mark)
 
-    def update(self, changed: DataFrame, current: DataFrame, mark=None) -> list[str]:
+    def update(self, changed: DataFrame, current: DataFrame, mark=None) -> list[int]:
         """Bring the table up to date; returns the ranges written anew.
 
         ``changed`` has the keys whose rows may have changed, and ``current`` the
         rows that these keys have now, none for a deleted one.
         """
-        layout = self.layout()
-        table = self._ranges(layout, list(layout["folders"]))
-        # One row for each range: where it begins.
-        starts = table.groupBy(RANGE).agg(F.min(self._place()).alias("start")).select("start", RANGE)
-        bounds = [r[0] for r in starts.agg(F.sort_array(F.collect_list(F.struct("start", RANGE)))).collect()][0]
-        bounds = self.spark.createDataFrame([(0, bounds)], f"one int, bounds {self._bounds_type(starts)}")
+        table, place = self.parts(), F.struct(*self.by)
+        # Where each range begins, in order; one short row, which every task gets.
+        begin = table.groupBy(PART).agg(F.min(place).alias("start")).agg(
+            F.sort_array(F.collect_list(F.struct("start", PART))).alias("__ranges"))
         # A row belongs to the last range that begins at or before it, or else to the first.
-        reached = F.filter("bounds", lambda b: b["start"] <= self._place())
-        new = (current.crossJoin(F.broadcast(bounds)).withColumn(
-            RANGE, F.coalesce(F.get(reached, F.size(reached) - 1)[RANGE], F.get("bounds", F.lit(0))[RANGE], F.lit(0)))
-            .select(*table.columns))
-        old = table.select(self.key, RANGE).join(changed.select(self.key), self.key, "left_semi")
-        touched = sorted(r[0] for r in old.select(RANGE).union(new.select(RANGE)).distinct().collect())
-        if not touched:
-            return []
-        stay = self._ranges(layout, [str(k) for k in touched if str(k) in layout["folders"]]).join(
-            changed.select(self.key), self.key, "left_anti")
-        rows = stay.unionByName(new).repartition(len(touched), RANGE).sortWithinPartitions(RANGE, *self.by)
-        version, _, written = self._write(rows)
-        kept = {k: folder for k, folder in layout["folders"].items() if int(k) not in touched}
-        self._publish(version, kept | written, layout["schema"], mark)
-        return [str(k) for k in touched]
-
-    @staticmethod
-    def _bounds_type(starts: DataFrame) -> str:
-        return f"array<struct<start:{dict(starts.dtypes)['start']},{RANGE}:int>>"
+        reached = F.filter("__ranges", lambda r: r["start"] <= place)
+        new = current.join(F.broadcast(begin)).withColumn(PART, F.coalesce(
+            F.get(reached, F.size(reached) - 1)[PART], F.get("__ranges", F.lit(0))[PART], F.lit(0))).select(*table.columns)
+        keys = changed.select(self.key)
+        old = table.select(self.key, PART).join(keys, self.key, "left_semi")
+        touched = sorted(r[0] for r in old.select(PART).union(new.select(PART)).distinct().collect())
+        if touched:
+            rows = (self.parts(touched).join(keys, self.key, "left_anti").unionByName(new)
+                    .repartition(len(touched), PART).sortWithinPartitions(PART, *self.by))
+            run, written = self.write(rows)
+            self.publish(run, written, touched, rows, mark)
+        return touched

@@ -1,9 +1,9 @@
 """Scheduled incremental merges of Bronze into Silver.
 
-:class:`SilverMerge` keeps the apply-mode state of one table as a versioned
-Parquet table.  Each run reads the published state, selects the Bronze rows
-loaded after the state's high-water mark (everything when the state is
-missing or empty), merges them, writes the new state and publishes it.  The
+:class:`SilverMerge` keeps the apply-mode state of one table in parts of neighbouring
+keys.  Each run selects the Bronze rows loaded after the state's high-water mark
+(everything when the state is missing or empty), merges them into the parts that hold
+their keys, writes these parts and publishes them.  The
 mark is taken over the whole state, delete markers included, so a run whose
 load held only deletes still advances it.
 """
@@ -19,10 +19,15 @@ from tidemark.operators.layout import sync_columns
 from tidemark.operators.state import (
     merge_apply, merge_upsert_only, silver_from_state, state_columns,
 )
+from tidemark.plans.parts import PART, PartedTable
 from tidemark.plans.versions import VersionedTable
 from tidemark.spec import LOADED_COL, TableSpec
 
 
+# Neighbouring keys share a part: recent rows, which change most, lie close together.
+KEYS_PER_PART = 10_000_000
+
+
 @dataclass
 class RunResult:
     version: int | None
@@ -33,23 +38,20 @@ class RunResult:
 class SilverMerge:
     """Apply-mode incremental merge of one table's Bronze log into its Silver state."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, keys_per_part: int = KEYS_PER_PART):
         self.spark = spark
         self.spec = spec
-        self.state = VersionedTable(spark, f"{root}/state")
+        self.state = PartedTable(spark, f"{root}/state")
+        self.keys_per_part = keys_per_part
 
     def mark(self) -> int | None:
-        """Greatest load time in the published state, delete markers included, in
-        microseconds since the epoch; None when there is no state.
+        """Greatest load time merged so far, delete markers included, in microseconds
+        since the epoch; None when there is no state.
 
-        Each run stores the mark with its publish marker, so reading it costs no
-        scan of the state.
+        Each run publishes the mark with its state, so reading it costs no scan.
         """
-        note = self.state.note()
-        if note is not None:
-            return int(note)
-        st = self.state.read()
-        return None if st is None else st.agg(F.max(F.unix_micros(LOADED_COL))).first()[0]
+        layout = self.state.layout()
+        return None if layout is None else layout["mark"]
 
     def pending(self, bronze: DataFrame, upto=None) -> DataFrame:
         """Bronze rows a run would merge: loaded after the mark, up to ``upto``."""
@@ -64,28 +66,33 @@ class SilverMerge:
               spec: TableSpec | None = None) -> RunResult:
         """Merge the given Bronze rows into the published state.
 
-        Incoming columns the state lacks are added to it as null first, and
-        state columns the incoming rows no longer carry are dropped.  With
-        ``publish=False`` the new version is written but stays invisible, as
-        when a run stops before its last step.  ``spec`` describes the
-        incoming rows when they predate a schema change of the table.
+        Only parts of the state that hold keys of the given rows are read and
+        written.  Incoming columns the state lacks are added to it as null first,
+        and state columns the incoming rows no longer carry are dropped; such a
+        change writes all parts.  With ``publish=False`` the new parts are written
+        but stay invisible, as when a run stops before its last step.  ``spec``
+        describes the incoming rows when they predate a schema change of the table.
         """
         spec = spec or self.spec
         incoming = changes.select(*state_columns(spec))
-        n, newest = incoming.agg(F.count_distinct(spec.key),
-                                 F.max(F.unix_micros(LOADED_COL))).first()
-        previous = self.mark()
-        current = self.state.read()
+        part = F.coalesce(F.floor(F.col(spec.key) / self.keys_per_part), F.lit(0)).cast("long")
+        found = incoming.groupBy(part.alias(PART)).agg(
+            F.count_distinct(spec.key).alias("keys"), F.max(F.unix_micros(LOADED_COL)).alias("newest")).collect()
+        n = sum(r["keys"] for r in found)
         if n == 0:
             return RunResult(None, 0, False)
+        touched = [r[PART] for r in found]
+        current = self.state.parts(touched)
+        if current is not None and current.drop(PART).dtypes != incoming.dtypes:
+            touched, current = None, self.state.parts()
         if current is not None:
-            current = sync_columns(current, incoming)
-        merged = merge_apply(current, incoming, spec)
-        version = self.state.write(merged)
+            current = sync_columns(current.drop(PART), incoming)
+        merged = merge_apply(current, incoming, spec).withColumn(PART, part)
+        run, written = self.state.write(merged)
         if publish:
-            marks = [m for m in (previous, newest) if m is not None]
-            self.state.publish(version, str(max(marks)) if marks else None)
-        return RunResult(version, n, publish)
+            marks = [m for m in (self.mark(), *(r["newest"] for r in found)) if m is not None]
+            self.state.publish(run, written, touched, merged, max(marks, default=None))
+        return RunResult(run, n, publish)
 
     def run(self, bronze: DataFrame, upto=None, publish: bool = True) -> RunResult:
         """One scheduled run: merge everything loaded since the mark (up to ``upto``)."""

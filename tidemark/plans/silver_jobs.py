@@ -213,12 +213,12 @@ def recluster_incremental(spark: SparkSession, data_dir: str, cut: str = "2024-0
     return table.read()
 
 
-def cluster_silver(merge: SilverMerge, table: ClusteredTable) -> list[str]:
+def cluster_silver(merge: SilverMerge, table: ClusteredTable) -> list[int]:
     """Cluster the rows that merges changed since the last call; returns the ranges written anew."""
     state, mark, layout = merge.state.read(), merge.mark(), table.layout()
     if layout is None:
         table.build(merge.silver_or_empty(), mark)
-        return list(table.layout()["folders"])
+        return [int(n) for n in table.layout()["runs"]]
     if state is None or mark == layout["mark"]:
         return []
     changed = state if layout["mark"] is None else state.where(F.col(LOADED_COL) > F.timestamp_micros(F.lit(layout["mark"])))
