@@ -37,7 +37,7 @@ from tidemark.session import materialize, new_run_dir
 
 SIZE = 400
 GRAM = 24
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20
 MOST_STRETCHES = 2_000
 
 
