@@ -126,7 +126,7 @@ def test_streaming_upsert_resumes_on_its_checkpoint(spark, tmp_path, tiny):
     assert rows_of(silver_of(first, ORDERS), ORDERS.silver_columns) == \
         rows_of(build_silver_of(log.where(early)), ORDERS.silver_columns)
     versions = len(first.versions.published())
-    assert len(run().published()) == versions          # nothing new: no batch, no version
+    assert len(run().versions.published()) == versions          # nothing new: no batch, no version
     log.where(~early).write.mode("append").parquet(bronze)
     table = run()
     assert len(table.versions.published()) == versions + 1
