@@ -142,10 +142,10 @@ def _list_strings(size: int):
     return run
 
 
-def _remove(size: int):
+def _remove(text_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, kept, removed = as_texts(batch["text"]), [], []
+            texts, kept, removed = as_texts(batch["doc"].field(text_at)), [], []
             spans = batch["spans"].flatten()
             lo, hi = (spans.field(x).to_numpy() for x in ("lo", "hi"))
             first = np.cumsum([0, *batch["spans"].value_lengths().fill_null(0).to_pylist()])
@@ -204,9 +204,10 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", size: int = SIZE) ->
     span = StructType([StructField("begin", IntegerType()), StructField("end", IntegerType())])
     schema = StructType([StructField("doc", docs.schema), StructField("kept", BinaryType()),
                          StructField("removed", ArrayType(span))])
-    return (docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), row.alias("row"))
-            .join(spans, "row", "left").select("doc", "text", "spans")
-            .mapInArrow(_remove(size), schema).select("doc.*", "kept", "removed"))
+    # The text travels once, among the columns of its row.
+    return (docs.select(F.struct("*").alias("doc"), row.alias("row"))
+            .join(spans, "row", "left").select("doc", "spans")
+            .mapInArrow(_remove(docs.columns.index(text_col)), schema).select("doc.*", "kept", "removed"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
