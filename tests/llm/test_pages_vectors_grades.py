@@ -1,5 +1,7 @@
 """Page extraction, nearest neighbours and quality grades on small tables."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,37 @@ def test_short_parts_beside_the_longest_are_kept():
     assert main_text.main_text(page) == f"Title\nShort lead.\n{long}\nNote\nBrief."
 
 
+TEXT = "<p>First paragraph, with commas, and a good length.</p><p>Second.</p>"
+REVIEWS = "<div class='user-reviews'>" + "<p>I liked it, really, a lot, more than ever.</p>" * 30 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='container no-sidebar'>{TEXT}</div>",
+    f"<div class='has-sidebar'>{TEXT}<div class='sidebar'>More, and more.</div></div>",
+    f"<div class='widget-area'><div>{TEXT}</div></div><div class='adbox'>Buy, buy, buy.</div>",
+    f"<article class='post comments-open'>{TEXT}</article>{REVIEWS}",
+    f"<article class='widget'>{TEXT}{REVIEWS}</article><div>Our site, since 1999.</div>",
+    f"<form id='page'><div>{TEXT}</div><input></form><footer>Us</footer>",
+    f"<html><head><title>T</title><body><div>{TEXT}</div>",
+    f"<nav><a href='/'>Home</a></nav><table><tr><td>{TEXT}</table>"])
+def test_names_never_remove_the_article(page):
+    assert main_text.main_text(page) == "First paragraph, with commas, and a good length.\nSecond."
+
+
+def test_parts_of_a_paragraph_stay_in_one_line():
+    page = "<article><p>One <svg><text>icon</text></svg><button>Press</button> two<input> <x-y>three</x-y>, 4 < 5.<p title='>'>Six</article>"
+    assert main_text.main_text(page) == "One two three, 4 < 5.\nSix"
+
+
+@pytest.mark.parametrize("part", ["<p ", "<div>", "<a b=\"", "<!--", "</p>", "<li>x", "<script>", "<svg>", "= "])
+def test_time_grows_with_broken_pages(part):
+    """Pages of a megabyte, made up of one broken part; time that grows with the square would take hours."""
+    began = time.process_time()
+    main_text.main_text("<ul><a " + part * (1_000_000 // len(part)))
+    main_text.main_text("Text" + part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 60
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, PAGE, 1), (1, PAGE, 1), (2, None, 2)], "page_id long, html string, main_text int")
     found = main_text.with_main_text(pages).orderBy("page_id").collect()
