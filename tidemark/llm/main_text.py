@@ -7,7 +7,9 @@ footer, sidebar, notice, advert, form or comments, by its element or by the word
 its class, id or role.  The scores decide:
 
 * The best container is kept, or the article element around it, without the marked
-  parts in it.  A mark never removes the best container or what is around it.
+  parts in it.  A name never removes the best container or what is around it; if it is
+  marked itself, it needs a full sentence.  Elements for menus, footers and the like
+  never hold the main text.
 * Beside a container that is no article element, unmarked parts are kept too, however
   short, unless they consist mostly of links.  Further out, they need a full sentence.
 * Beside an article element only other articles are kept, and the title if it has none.
@@ -54,7 +56,7 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 ARTICLES = {"article", "main"}
 
 # Elements, and words in a class, id or role, that mark parts outside the main text.
-ASIDES = set("aside dialog footer form menu nav search".split())
+ASIDES = set("aside dialog footer menu nav search".split())
 ASIDE_WORDS = set("""ad adbox ads adsense adslot adunit advert advertisement advertising adverts alert banner
     breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer discussion disqus feedback
     footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination
@@ -71,7 +73,7 @@ MOST_LENGTH_POINTS = 3
 SENTENCE_POINTS = 2
 PASSED_ON = 0.5
 MARKED_WEIGHT = 0.05
-ARTICLE_WEIGHT = 3
+ARTICLE_WEIGHT = 20
 MENU_LINK_SHARE = 0.5
 
 
@@ -98,13 +100,17 @@ class Element:
     silent: bool = False
     in_article: bool = False
     weight: float = 1.0
+    blocks: list[int] = field(default_factory=list)
     own: float = 0.0
     passed: float = 0.0
     chars: int = 0
     link_chars: float = 0.0
     strongest: float = 0.0
     titled: bool = False
-    blocks: list[int] = field(default_factory=list)
+
+    def share(self) -> float:
+        """The part of its points that counts."""
+        return 0.0 if self.tag in ASIDES else MARKED_WEIGHT if self.marked else 1.0
 
     def link_share(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
@@ -115,7 +121,7 @@ class Element:
 
 def is_marked(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is marked as lying outside the main text."""
-    if tag in ASIDES or (tag == "header" and not in_article and not ARTICLE_WORDS & name_words(attributes)):
+    if tag in ASIDES or tag == "form" or (tag == "header" and not in_article and not ARTICLE_WORDS & name_words(attributes)):
         return True
     for name in names(attributes):
         words = {w.lower() for w in NAME_WORD.findall(name)}
@@ -206,13 +212,12 @@ class Page:
                     self._close(self._nearest(closed))
         parent = self._path[-1]
         marked = not silent and is_marked(tag, attributes, parent.in_article)
-        weight = parent.weight * (MARKED_WEIGHT if marked else 1)
-        if tag in ARTICLES and not parent.in_article:
-            weight *= ARTICLE_WEIGHT
+        new = Element(tag, parent, marked, silent, parent.in_article or tag in ARTICLES)
+        new.weight = parent.weight * new.share() * (ARTICLE_WEIGHT if new.in_article > parent.in_article else 1)
         self._places[tag].append(len(self._path))
-        self._path.append(Element(tag, parent, marked, silent, parent.in_article or tag in ARTICLES, weight))
+        self._path.append(new)
         if not silent:
-            self.elements.append(self._path[-1])
+            self.elements.append(new)
 
     def best(self) -> Element:
         """The container with the highest score, or the outermost article element around it."""
@@ -225,8 +230,7 @@ class Page:
             x.titled |= x.tag == "h1" and bool(x.blocks)
             up = x.parent
             if up:
-                share = MARKED_WEIGHT if x.marked else 1
-                up.passed += share * (x.own * (1 if x.tag in PARAGRAPHS else PASSED_ON) + x.passed * PASSED_ON)
+                up.passed += x.share() * (x.own * (1 if x.tag in PARAGRAPHS else PASSED_ON) + x.passed * PASSED_ON)
             if up and not x.marked:
                 up.chars += x.chars
                 up.link_chars += x.link_chars
@@ -241,6 +245,8 @@ class Page:
     def main_blocks(self) -> list[int]:
         """Blocks of the best container and of the parts beside it that belong to the text."""
         best = self.best()
+        if best.weight < 1 and best.strongest < SENTENCE_POINTS:
+            return []
         around, x = set(), best.parent
         while x:
             around.add(x)
