@@ -13,7 +13,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tidemark.sources.storage import remove_folder
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders named by this process, the only ones that ``discard`` deletes.
+_own_folders: set[str] = set()
 
 # Settings suggested for large clusters.  The jobs do not force them: the
 # session owner sizes the cluster.  Adaptive execution coalesces the many
@@ -64,7 +70,17 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder no other run uses, under the shared root."""
-    return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete an intermediate table of this run that nothing reads any more."""
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} was not made by this run")
+    remove_folder(spark, folder)
+    _own_folders.remove(folder)
 
 
 def materialize(spark: SparkSession, df, folder: str):
@@ -72,9 +88,16 @@ def materialize(spark: SparkSession, df, folder: str):
 
     Used where several consumers share one expensive input (for example the
     eleven checks over Silver): they then scan files instead of each
-    recomputing the input, and the plan's lineage ends at the files.
+    recomputing the input, and the plan's lineage ends at the files.  The
+    shuffle files of the write are deleted at its end, as nothing reads them
+    again.
     """
-    df.write.mode("overwrite").parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.mode("overwrite").parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.parquet(folder)
 
 

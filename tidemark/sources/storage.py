@@ -28,6 +28,12 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all in it; callers pass only folders they made themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file."""
     fs, p = _fs(spark, path)
