@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from tidemark.llm.rows import keeps_columns
+from tidemark.llm.rows import ROW_KEY, keeps_columns, row_key
 from tidemark.llm.suffix_order import repeated_places
 from tidemark.llm.words import RangeHash, Texts, as_texts, bound_batches, chunks, signed
-from tidemark.session import materialize, new_run_dir
+from tidemark.session import discard, materialize, new_run_dir
 
 SIZE = 400
 GRAM = 24
@@ -73,11 +73,10 @@ def stretches(texts: Texts, size: int = SIZE) -> tuple[np.ndarray, ...]:
 def _list_stretches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch["row"].to_numpy()
             for lo, part in chunks(as_texts(batch["text"])):
                 text, begin, count, file, content = stretches(part, size)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[lo + text]), pa.array(signed(file)), pa.array(signed(content)),
+                    [batch["row"].take(pa.array(lo + text)), pa.array(signed(file)), pa.array(signed(content)),
                      pa.array(begin, pa.int32()), pa.array(count, pa.int32())],
                     names=["row", "file", "content", "begin", "count"])
     return run
@@ -85,7 +84,12 @@ def _list_stretches(size: int):
 
 def _cut_stretches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            # Rows alike in every column meet here; one of them is enough.
+            keys = list(zip(*(batch["row"].field(x).to_pylist() for x in ("one", "two"))))
+            new = [i for i, key in enumerate(keys) if not (key in seen or seen.add(key))]
+            batch = batch.take(pa.array(new, pa.int64()))
             lists = batch["wanted"]
             wanted = lists.flatten()
             owner = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -115,6 +119,7 @@ def spans_of(starts: np.ndarray, group: np.ndarray, size: int) -> tuple[np.ndarr
 def _search_shard(size: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         """Repeated strings of one shard, as spans relative to their stretch."""
+        rows = rows.drop_duplicates(["file", "content"])
         count, n = rows["count"].to_numpy(), rows["n"].to_numpy()
         offset = np.cumsum([0, *map(len, rows["bytes"])])
         owner = np.repeat(np.arange(len(rows)), count)
@@ -172,20 +177,25 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", size: int = SIZE) ->
     spark = docs.sparkSession
     bound_batches(spark)
     docs = docs.drop("kept", "removed")
-    row = F.xxhash64(*(F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind))
+    row = row_key(docs)
     texts = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    listed = new_run_dir(spark, "stretches")
     found = materialize(spark, texts.mapInArrow(
-        _list_stretches(size), "row long, file long, content long, begin int, count int"),
-        new_run_dir(spark, "stretches"))
+        _list_stretches(size), f"row {ROW_KEY}, file long, content long, begin int, count int"), listed)
+    # Most files hold one stretch; they end here.
+    files = found.groupBy("file").count().where("count > 1")
+    found = materialize(spark, found.join(files, "file", "left_semi"), new_run_dir(spark, "shared-stretches"))
+    discard(spark, listed)
 
     variants = found.groupBy("file", "content").agg(
-        F.count("*").alias("n"), F.min("row").alias("row"), F.min("count").alias("count"))
-    files = (variants.groupBy("file").agg(F.sum("n").alias("all"), F.count("*").alias("variants"))
-             .where("all > 1").select("file", (F.col("variants") > MOST_STRETCHES).alias("crowded")))
-    first = found.groupBy("file", "content", "row").agg(F.min("begin").alias("begin"))
-    wanted = (variants.join(files, "file").join(first, ["file", "content", "row"]).groupBy("row")
-              .agg(F.collect_list(F.struct("file", "content", "begin", "count", "n", "crowded")).alias("wanted")))
-    cut = materialize(spark, texts.dropDuplicates(["row"]).join(wanted, "row").mapInArrow(
+        F.count("*").alias("n"), F.min(F.struct("row", "begin", "count")).alias("first"))
+    crowded = variants.groupBy("file").agg(F.lit(True).alias("crowded"), F.count("*").alias("variants"))
+    wanted = (variants.join(crowded.where(F.col("variants") > MOST_STRETCHES), "file", "left")
+              .groupBy("first.row").agg(F.collect_list(F.struct(
+                  "file", "content", "first.begin", "first.count", "n",
+                  F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted")))
+    # Long texts are neither sorted nor held: they pass by the short lists.
+    cut = materialize(spark, texts.join(wanted.hint("shuffle_hash"), "row").mapInArrow(
         _cut_stretches(size), "file long, content long, count int, n long, crowded boolean, bytes binary"),
         new_run_dir(spark, "repeated-stretches"))
 
@@ -206,7 +216,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", size: int = SIZE) ->
                          StructField("removed", ArrayType(span))])
     # The text travels once, among the columns of its row.
     return (docs.select(F.struct("*").alias("doc"), row.alias("row"))
-            .join(spans, "row", "left").select("doc", "spans")
+            .join(spans.hint("shuffle_hash"), "row", "left").select("doc", "spans")
             .mapInArrow(_remove(docs.columns.index(text_col)), schema).select("doc.*", "kept", "removed"))
 
 

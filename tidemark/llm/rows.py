@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 DOCUMENT = {"doc_id", "text", "lang", "source", "n_chars"}
 
+# The type of ``row_key``.
+ROW_KEY = "struct<one: long, two: long>"
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
