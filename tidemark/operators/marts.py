@@ -164,3 +164,28 @@ def order_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return (orders.select("order_id", "customer_id", "amount").join(paid, "order_id", "full")
             .select("order_id", "customer_id", "amount", F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
                     total.alias("paid"), (F.col("amount") - total).cast("decimal(21,2)").alias("balance")))
+
+
+def customer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers, orders and revenue by month of joining and months since.
+
+    Orders without a known customer or join date form a cohort of their own with a
+    null month.  Orders are added up by customer and month before they meet the
+    customers, so a customer with very many orders brings one row a month.
+    """
+    def month(at: str) -> Column:
+        return F.trunc(F.to_date(at), "month")
+
+    joined = customers.select("customer_id", month("join_date").alias("cohort_month"))
+    sizes = joined.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    monthly = orders.groupBy("customer_id", month("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue"))
+    since = F.months_between("order_month", "cohort_month").cast("int")
+    cohorts = (monthly.join(joined, "customer_id", "left")
+               .groupBy("cohort_month", since.alias("months_since_join"))
+               .agg(F.count_distinct("customer_id").alias("active_customers"), F.sum("orders").alias("orders"),
+                    F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
+    found = cohorts.alias("c").join(sizes.alias("s"), F.col("c.cohort_month").eqNullSafe(F.col("s.cohort_month")), "left")
+    return found.select("c.cohort_month", "months_since_join",
+                        F.coalesce("cohort_customers", F.lit(0).cast("long")).alias("cohort_customers"),
+                        "active_customers", "orders", "revenue")

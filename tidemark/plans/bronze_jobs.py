@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import changes, history
 from tidemark.operators.state import latest_per_key, new_since
 from tidemark.plans import inputs
+from tidemark.plans.archive import ArchivedLog
 from tidemark.session import prepare, use_utc
 from tidemark.sources.tables import add_column
 from tidemark.sources.topics import read_message_stream
@@ -128,6 +129,15 @@ def as_of_time(spark: SparkSession, data_dir: str, ts: str = AS_OF) -> DataFrame
     return history.as_of_time(inputs.replayed_bronze(spark, data_dir, ORDERS), ts)
 
 
+def archive_bronze_history(spark: SparkSession, data_dir: str, ts: str = "2024-04-01 00:00:00") -> DataFrame:
+    """The active Bronze orders log after the events that no Silver state from ``ts`` on needs went to an archive."""
+    run = prepare(spark, "archive-bronze")
+    log = ArchivedLog(spark, f"{run}/bronze/orders", ORDERS.key)
+    log.active.replace(inputs.replayed_bronze(spark, data_dir, ORDERS))
+    log.move_superseded(ts)
+    return log.active.read()
+
+
 def as_of_version(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Bronze orders as they stood after their ``n``-th load."""
     use_utc(spark)

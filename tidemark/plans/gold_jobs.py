@@ -50,6 +50,13 @@ def order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.order_payments(current(ORDERS), payments)
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the cohort table: how customers who joined in the same month keep ordering."""
+    run = prepare(spark, "customer-cohorts")
+    return VersionedTable(spark, f"{run}/gold/customer_cohorts").rebuild(
+        marts.customer_cohorts(inputs.silver_orders(spark, data_dir), inputs.silver_customers(spark, data_dir)))
+
+
 def agg_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the daily table: order count, revenue and average order value per UTC order day."""
     run = prepare(spark, "daily-revenue")
