@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from tidemark.llm.hot_keys import join_by_hot_key
 from tidemark.llm.rows import ROW_KEY, keeps_columns, row_key
 from tidemark.llm.suffix_order import repeated_places
 from tidemark.llm.words import RangeHash, Texts, as_texts, bound_batches, chunks, signed
@@ -183,8 +184,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", size: int = SIZE) ->
     found = materialize(spark, texts.mapInArrow(
         _list_stretches(size), f"row {ROW_KEY}, file long, content long, begin int, count int"), listed)
     # Most files hold one stretch; they end here.
-    files = found.groupBy("file").count().where("count > 1")
-    found = materialize(spark, found.join(files, "file", "left_semi"), new_run_dir(spark, "shared-stretches"))
+    files = found.groupBy("file").agg(F.count("*").alias("n")).where("n > 1")
+    found = materialize(spark, join_by_hot_key(found, files, "file"), new_run_dir(spark, "shared-stretches"))
     discard(spark, listed)
 
     variants = found.groupBy("file", "content").agg(
