@@ -35,6 +35,13 @@ def test_ingest_restarts_append_exactly_once(spark, tmp_path, tiny):
     assert written.select("_ingested_at").distinct().count() == 2 and loads >= 1
 
 
+def test_message_stream_reads_a_folder_named_like_a_file(spark, tmp_path, tiny):
+    folder, msgs = str(tmp_path / "order_messages.parquet"), inputs.messages(spark, tiny, ORDERS)
+    msgs.repartition(3).write.parquet(folder)
+    result = ingest_available(spark, read_message_stream(spark, folder), ORDERS, str(tmp_path / "bronze"), str(tmp_path / "ck"))
+    assert result.rows == msgs.count()
+
+
 def test_streaming_upsert_equals_rebuild(spark, tmp_path, tiny):
     bronze = str(tmp_path / "bronze")
     inputs.replayed_bronze(spark, tiny, ORDERS).repartition(6).write.parquet(bronze)

@@ -14,6 +14,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.storage import is_file
+
 FILES_PER_BATCH = 1_000
 
 MESSAGE_SCHEMA = (
@@ -53,11 +55,10 @@ def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
     return _as_messages(spark.readStream.format("kafka").options(**options).load())
 
 
-def _split(path: str) -> tuple[str, str | None]:
+def _split(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A folder and file filter for a path that may name one file."""
-    base = posixpath.basename(path.rstrip("/"))
-    if "." in base and not base.startswith("."):
-        return posixpath.dirname(path.rstrip("/")), base
+    if is_file(spark, path):
+        return posixpath.dirname(path.rstrip("/")), posixpath.basename(path.rstrip("/"))
     return path, None
 
 
@@ -77,7 +78,7 @@ def read_message_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     A micro-batch reads at most ``max_files_per_trigger`` files, so a failure
     costs one batch and not the whole archive.
     """
-    folder, pattern = _split(path)
+    folder, pattern = _split(spark, path)
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
