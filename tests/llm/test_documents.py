@@ -50,6 +50,22 @@ def test_near_copies_equal_all_pairs(docs):
     assert rows(jaccard_join.near_copies(docs), "doc_id", "n_shingles", "component_id") == wanted
 
 
+def test_copies_of_a_text_store_its_shingles_once(spark, monkeypatch):
+    """Made-up texts: a pair of near copies, each of them 40 times."""
+    stored, write = {}, jaccard_join.materialize
+
+    def count(spark, df, folder):
+        table = write(spark, df, folder)
+        stored[folder.rsplit("/", 1)[1].rsplit("-", 1)[0]] = table.count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "materialize", count)
+    texts = [passage(6, 100), passage(6, 101)]
+    table = spark.createDataFrame([(i, texts[i % 2]) for i in range(80)], "doc_id long, text string")
+    assert rows(jaccard_join.near_copies(table), "component_id") == {(0,): 80}
+    assert stored["shingle-sets"] == 2
+
+
 def test_clusters_in_blocks_give_the_same_groups(docs, monkeypatch):
     whole = rows(jaccard_join.near_copies(docs), "doc_id", "component_id")
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 300)
