@@ -149,6 +149,13 @@ def test_scores_beat_single_words_on_held_out_texts(spark, docs):
     assert len(odd) == docs.count() and all(r.score < 0 for r in odd)
 
 
+def test_training_deletes_the_counts_of_each_round(docs, monkeypatch):
+    gone, delete = [], markov_scores.discard
+    monkeypatch.setattr(markov_scores, "discard", lambda spark, folder: gone.append(folder) or delete(spark, folder))
+    assert markov_scores.score_texts(docs, F.lit(True)).count() == docs.count()
+    assert len(set(gone)) == markov_scores.ROUNDS
+
+
 def test_rare_words_of_one_ending_have_states_of_their_own(spark, monkeypatch):
     """Made-up words: two tongues with the same endings, both rarer than 9,000 others."""
     monkeypatch.setattr(markov_scores, "frequent_words", lambda table, names: frequent_words(table, names, 100))

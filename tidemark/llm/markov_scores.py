@@ -14,7 +14,6 @@ smoothing.  Without training texts all words are unknown and both scores agree.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 
 from tidemark.llm.vocabulary import frequent_words, word_table
 from tidemark.llm.words import LOWER, RangeHash, Texts, Words, add_column, find_words, mix, signed
-from tidemark.session import materialize, new_run_dir
+from tidemark.session import discard, materialize, new_run_dir
 
 STATES = 6
 ENDING_CLASSES = 4_096
@@ -249,7 +248,7 @@ class Corpus:
     """Blocks of texts on the executors' disks, met by the counts of their rarer words."""
 
     def __init__(self, sequences: DataFrame, words: Vocabulary, tokens: int):
-        self.words, self.parts = words, 1 + tokens // TOKENS_PER_TASK
+        self.words, self.parts, self.folder = words, 1 + tokens // TOKENS_PER_TASK, None
         self.blocks = blocks_of(sequences, words).repartition(self.parts, "block").persist(StorageLevel.DISK_ONLY)
 
     def with_counts(self, counts: DataFrame | None, blocks: DataFrame) -> DataFrame:
@@ -292,19 +291,16 @@ class Corpus:
 
     def train(self, rounds: int = ROUNDS) -> tuple[Markov, DataFrame | None]:
         """Baum-Welch: the model, and the table with the counts of the rarer words."""
-        model, counts, size = start_model(self.words), None, self.words.size
+        spark, model, counts, size = self.blocks.sparkSession, start_model(self.words), None, self.words.size
         for _ in range(rounds):
-            last, counts = counts, self.count(model, counts).persist(StorageLevel.DISK_ONLY)
+            last, self.folder = self.folder, new_run_dir(spark, "word-states")
+            counts = materialize(spark, self.count(model, counts), self.folder)
             found = counts.where("not rare").drop("rare").toArrow()
             total = np.zeros((STATES, size + STATES + 1))
             total[:, found["key"].to_numpy()] = [found[c].to_numpy() for c in COUNTS]
             model = next_model(self.words, total[:, :size], total[:, size:-1].T, total[:, -1])
             if last:
-                last.unpersist()
-            # Spark deletes the shuffle files of a round once nothing refers to them any more.
-            del last
-            gc.collect()
-            self.blocks.sparkSession.sparkContext._jvm.System.gc()
+                discard(spark, last)
         return model, counts
 
     def gains(self, model: Markov, counts: DataFrame | None) -> DataFrame:
@@ -378,7 +374,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text") -> Da
                                      "__found.rest"), words, size)
         model, counts = corpus.train()
         gains = materialize(spark, corpus.gains(model, counts), new_run_dir(spark, "gains"))
-        counts.unpersist()
+        discard(spark, corpus.folder)
         corpus.blocks.unpersist()
 
     rest = (found.select("__row", F.explode("__found.rest").alias("key")).join(rare.select("key", "n"), "key")
