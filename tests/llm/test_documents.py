@@ -1,6 +1,7 @@
 """Document operators against plain Python, on small tables with odd rows."""
 
 import collections
+import json
 import os
 import re
 
@@ -103,6 +104,16 @@ def test_tokens_equal_the_tokenizer(docs, frequent):
     assert rows(token_counts.count_tokens(docs, content, frequent=frequent), "doc_id", "n_bytes", "n_tokens") == wanted
 
 
+def test_decoding_needs_no_python_worker(spark, capsys):
+    """A made-up vocabulary whose pieces are single bytes, among them parts of characters."""
+    content = json.dumps({"model": {"vocab": {"a": 0, "\u0120": 1, "\u00c3": 2, "\u00a9": 3}}, "added_tokens": []})
+    lists = [[0, 1, 2, 3], [2, 0, 3], [], None]
+    found = bpe.decode(spark.createDataFrame([(i, x) for i, x in enumerate(lists)], "id int, ids array<int>"), content)
+    assert [r.decoded for r in found.orderBy("id").collect()] == ["a \u00e9", "\ufffda\ufffd", "", ""]
+    found.explain()
+    assert "InArrow" not in capsys.readouterr().out
+
+
 def test_mixture_hits_its_weights_and_repeats_exactly(spark, docs):
     many = spark.range(40_000).select("id", F.lit("some text").alias("text"),
                                       F.when(F.col("id") % 3 > 0, "big").otherwise(F.concat(F.lit("s"), F.col("id") % 7)).alias("source"))

@@ -3,8 +3,9 @@
 Spark splits all texts into words as the vocabulary's own pattern does, and the
 tokenizer sees each distinct word once.  The ids come back to the texts by the
 words' places: those of the most frequent words from a bounded lookup in every
-task, those of all others by a join on the document.  Decoding joins ids to the
-bytes of their pieces.
+task, those of all others by a join on the document.  Decoding looks up the bytes
+of each id's piece in Spark itself, so that a task holds one Python worker and not
+another one for its way back.
 
 The ids equal those of the tokenizer on the whole text, without added special
 tokens, truncation or padding.  Null texts count as empty and have no ids.
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tidemark.llm.pretokens import split_pretokens
@@ -60,7 +61,7 @@ def encoded_words(texts: DataFrame, tokenizer: str) -> DataFrame:
 def gather(lists: pa.ListArray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of the lists at ``rows`` one after another, and the length of each."""
     bounds = lists.offsets.to_numpy()
-    size = np.diff(bounds)[rows]
+    size = bounds[rows + 1] - bounds[rows]
     ends = np.cumsum(size)
     at = np.repeat(bounds[rows] - (ends - size), size) + np.arange(size.sum())
     return lists.values.to_numpy()[at], size
@@ -86,8 +87,12 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows[lo + words.text[rest]]), pa.array(signed(hashes[rest]))], names=["row", "key"])
 
-    rest = (docs.select(row.alias("row"), F.col(text_col).alias("text")).mapInArrow(find_rest, "row long, key long")
-            .distinct().join(rare, "key").groupBy("row").agg(F.collect_list(F.struct("key", "ids")).alias("rest")))
+    # Each pair travels once to its word and once, with the ids, to its row: without the explicit
+    # partitioning, pairs would be shuffled before that join too, and as lists of one after it.
+    pairs = (docs.select(row.alias("row"), F.col(text_col).alias("text")).mapInArrow(find_rest, "row long, key long")
+             .repartition("key").distinct())
+    rest = (pairs.join(rare.select("key", "ids"), "key").repartition("row")
+            .groupBy("row").agg(F.collect_list(F.struct("key", "ids")).alias("rest")))
     # The text travels once, among the columns of its row.
     wide, at = docs.select(F.struct("*").alias("doc"), row.alias("row")), docs.columns.index(text_col)
     kind = StructType([StructField("doc", docs.schema), StructField("ids", ArrayType(IntegerType()))])
@@ -97,16 +102,17 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
             if not batch.num_rows:
                 continue
             own = batch["rest"].flatten()
-            own = pa.table({"key": own.field("key"), "ids": own.field("ids")}) if len(own) else None
-            own = Lookup(own.take(pa.array(np.unique(own["key"].to_numpy(), return_index=True)[1]))) if own else None
-            made, lists = [], known.value.columns["ids"]
-            after, lists = len(lists), pa.concat_arrays([lists, own.columns["ids"]]) if own else lists
+            own = pa.table({"key": own.field("key"), "ids": own.field("ids")})
+            own = Lookup(own.take(pa.array(np.unique(own["key"].to_numpy(), return_index=True)[1])))
+            made = []
             for _, part in chunks(as_texts(batch["doc"].field(at))):
                 _, words, hashes = split(part)
                 rows, found = known.value.find(hashes)
-                if own:
-                    rows = np.where(found, rows, own.find(hashes)[0] + after)
-                ids, size = gather(lists, rows)
+                size = np.zeros(len(hashes), np.int64)
+                frequent, size[found] = gather(known.value.columns["ids"], rows[found])
+                others, size[~found] = gather(own.columns["ids"], own.find(hashes[~found])[0])
+                ids, is_frequent = np.empty(size.sum(), np.int32), np.repeat(found, size)
+                ids[is_frequent], ids[~is_frequent] = frequent, others
                 bounds = np.concatenate([[0], np.cumsum(size)])[words.first]
                 made.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)))
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.concat_arrays(made)], names=["doc", "ids"])
@@ -137,18 +143,9 @@ def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", into: str =
 
     Bytes that form no character become replacement characters.
     """
-    encoded = encoded.drop(into)
-    at = encoded.columns.index(ids_col)
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_bytes(tokenizer)
-        for batch in batches:
-            texts = [b"".join(pieces[ids.values.to_numpy()]).decode("utf-8", "replace") if ids.is_valid else ""
-                     for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, into])
-
-    return encoded.mapInArrow(join, StructType([*encoded.schema.fields, StructField(into, StringType())]))
+    pieces = F.split(F.lit(",".join(piece.hex() for piece in piece_bytes(tokenizer))), ",")
+    found = F.transform(F.coalesce(ids_col, F.array().cast("array<int>")), lambda i: F.element_at(pieces, i + 1))
+    return encoded.drop(into).withColumn(into, F.make_valid_utf8(F.unhex(F.concat_ws("", found)).cast("string")))
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
